@@ -1,0 +1,40 @@
+"""Running totals over very long ordered groups, without one task per group.
+
+A window partitioned by file alone would put a whole archive (possibly a
+third of all lines) into one task. Instead rows are cut into chunks of
+``2**chunk_bits`` positions: a window runs inside each chunk, chunk totals are
+summed in order in a small table, and each chunk's offset is joined back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
+                out: str, chunk_bits: int = 16, exclusive: bool = False) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same ``keys`` up to this row.
+
+    ``order`` must order rows totally within ``keys``; its first column is a
+    bigint used to form chunks. With ``exclusive`` the row's own value is left out.
+    """
+    first = order[0]
+    staged = (df.withColumn("_rs_val", value.cast("long"))
+                .withColumn("_rs_chunk", F.shiftright(F.col(first), chunk_bits)))
+    inside = (Window.partitionBy(*keys, "_rs_chunk").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = staged.withColumn("_rs_local", F.sum("_rs_val").over(inside))
+    totals = local.groupBy(*keys, "_rs_chunk").agg(F.sum("_rs_val").alias("_rs_total"))
+    before = (Window.partitionBy(*keys).orderBy("_rs_chunk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*keys, "_rs_chunk",
+                            F.coalesce(F.sum("_rs_total").over(before), F.lit(0)).alias("_rs_off"))
+    total = F.col("_rs_off") + F.col("_rs_local")
+    if exclusive:
+        total = total - F.col("_rs_val")
+    return (local.join(offsets, [*keys, "_rs_chunk"])
+                 .withColumn(out, total)
+                 .drop("_rs_val", "_rs_chunk", "_rs_local", "_rs_off"))

@@ -1,0 +1,19 @@
+"""Refresh the games table with a new ingest of some archives."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plyframe.plans.ingest import ingest_lines, read_games
+
+
+def refresh_games(spark: SparkSession, table: str, lines: DataFrame) -> list[str]:
+    """Re-ingest the archives present in ``lines`` into the games table at ``table``.
+
+    Each archive in ``lines`` replaces its whole partition (emptied when no
+    game survives); all other partitions stay as they are. New ids start above
+    the largest id already stored, so they never collide with kept rows.
+    """
+    top = read_games(spark, table).agg(F.max("game_id").alias("m")).first()["m"]
+    return ingest_lines(spark, lines, table, id_base=(top or 0) + 1)
