@@ -25,18 +25,18 @@ _FILE = "source_file"
 _ORDER = ["line_no", "line_id"]
 
 
+def _pos():
+    return F.struct("line_no", "line_id")
+
+
 def _with_trimmed(lines: DataFrame) -> DataFrame:
     return lines.select(_FILE, "line_no", "line_id", strip_ws(F.col("text")).alias("t"))
 
 
-def game_lines(lines: DataFrame) -> DataFrame:
-    """Assign every non-blank line to its game.
-
-    Input: ``source_file, line_no, line_id, text`` (``line_id`` unique within a
-    file, breaking ties of ``line_no``). Output: ``source_file, line_no,
-    line_id, game_no, is_header`` for lines of kept games; ``game_no`` counts
-    kept games from 1 within the file.
-    """
+def line_flags(lines: DataFrame) -> DataFrame:
+    """Narrow per-line flags: ``blank``, ``ends`` (a blank line closing a game),
+    ``first_mv`` of the paragraph, ``tag_ok`` and ``game_seq`` (games finished
+    before the line, counted within the file)."""
     flags = _with_trimmed(lines).select(
         _FILE, "line_no", "line_id",
         (F.col("t") == "").alias("blank"),
@@ -46,12 +46,23 @@ def game_lines(lines: DataFrame) -> DataFrame:
     flags = running_sum(flags, [_FILE], _ORDER, F.col("blank"), "par")
     flags = flags.withColumn("pkey", F.when(F.col("blank"), F.col("par") - 1).otherwise(F.col("par")))
     para = Window.partitionBy(_FILE, "pkey")
-    pos = F.struct("line_no", "line_id")
     flags = (flags
-             .withColumn("first_mv", F.min(F.when(F.col("mv"), pos)).over(para))
+             .withColumn("first_mv", F.min(F.when(F.col("mv"), _pos())).over(para))
              # a blank line closing a paragraph that holds movetext ends a game
              .withColumn("ends", F.col("blank") & F.col("first_mv").isNotNull()))
-    flags = running_sum(flags, [_FILE], _ORDER, F.col("ends"), "game_seq", exclusive=True)
+    return running_sum(flags, [_FILE], _ORDER, F.col("ends"), "game_seq", exclusive=True)
+
+
+def game_lines(lines: DataFrame) -> DataFrame:
+    """Assign every non-blank line to its game.
+
+    Input: ``source_file, line_no, line_id, text`` (``line_id`` unique within a
+    file, breaking ties of ``line_no``). Output: ``source_file, line_no,
+    line_id, game_no, is_header`` for lines of kept games; ``game_no`` counts
+    kept games from 1 within the file.
+    """
+    flags = line_flags(lines)
+    pos = _pos()
     lines_of_games = flags.where(~F.col("blank")).select(
         _FILE, "line_no", "line_id", "game_seq",
         (F.col("first_mv").isNull() | (pos < F.col("first_mv"))).alias("is_header"),
