@@ -24,6 +24,7 @@ from plyframe.operators import stats as S
 from plyframe.operators.scan import pgn_scan as scan_lines
 from plyframe.plans import ingest as I
 from plyframe.plans.archives import ingest_archive_files as ingest_uploads
+from plyframe.plans import reports as R
 from plyframe.plans.refresh import refresh_games
 from plyframe.sources.archives import audit_archives
 from plyframe.session import checkpoint_dir
@@ -361,3 +362,18 @@ def ingest_archive_files(spark, base):
     paths = files.select("path", archive_name(F.regexp_extract("path", r"([^/]*)$", 1))
                          .alias("source"))
     return I.read_games(spark, table).join(paths, "source").select(*ARCHIVE_COLUMNS)
+
+
+# --- report documents ----------------------------------------------------------------
+
+def report_documents(spark, base):
+    """Nested per-bucket payloads of the popularity, heatmap and explorer reports."""
+    return R.report_documents(_games(spark, base), _families(spark, base))
+
+
+def run_reports(spark, base):
+    """Run the three reports by name, export them, and read the exported records back."""
+    folders = R.run_reports(spark, _games(spark, base), _families(spark, base),
+                            ["popularity", "heatmap", "explorer"],
+                            scratch_folder(spark, "reports"))
+    return R.read_reports(spark, folders)
