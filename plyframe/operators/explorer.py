@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plyframe.functions.openings import strip_ws
 from plyframe.functions.rounding import ratio_half_up
 from plyframe.operators.games import classify, label_openings
-from plyframe.session import cut_lineage
+from plyframe.session import cut_lineage, spread
 
 BUCKET = ["time_control", "rating_bracket"]
 NODE = [*BUCKET, "path"]
@@ -44,7 +44,7 @@ def line_stats(games: DataFrame, max_depth: int = 8, with_names: bool = False) -
     With ``with_names`` each node also gets the most frequent family and full
     opening name of its games (ties to the smallest, nulls ignored).
     """
-    g = explorer_games(games)
+    g = spread(explorer_games(games))
     paths = g.select(*BUCKET, "result_value", "family_explorer", "opening",
                      F.explode(_prefixes(F.col("moves"), max_depth)).alias("path"))
     aggs = [F.count(F.lit(1)).alias("count"),

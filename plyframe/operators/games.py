@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plyframe.functions import accuracy as acc
 from plyframe.functions import classes as C
 from plyframe.functions import openings as O
+from plyframe.session import spread
 
 
 def classify(games: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def score(games: DataFrame, keep_swings: bool = False) -> DataFrame:
     One fold over each game's ``moves``; no shuffle. With ``keep_swings`` the
     per-loss entries stay in column ``swings``.
     """
-    folded = games.withColumn("_fold", acc.accuracy_fold(F.col("moves")))
+    folded = spread(games).withColumn("_fold", acc.accuracy_fold(F.col("moves")))
     f = F.col("_fold")
     out = (folded
            .withColumn("has_eval", f["has_eval"])
@@ -71,13 +72,15 @@ def game_accuracy(games: DataFrame) -> DataFrame:
 
 def eval_swings(games: DataFrame) -> DataFrame:
     """One row per evaluated ply that has an earlier evaluated ply of the same side."""
-    folded = games.select("game_id", acc.accuracy_fold(F.col("moves"))["swings"].alias("w"))
+    folded = spread(games.select("game_id", "moves")).select(
+        "game_id", acc.accuracy_fold(F.col("moves"))["swings"].alias("w"))
     return folded.select("game_id", F.inline("w")).select(
         "game_id", "ply", "side", "eval", "prev_eval", "loss")
 
 
 def running_accuracy(games: DataFrame) -> DataFrame:
     """Running accuracy after each loss, over the game and over the moving side."""
-    folded = games.select("game_id", acc.accuracy_fold(F.col("moves"))["swings"].alias("w"))
+    folded = spread(games.select("game_id", "moves")).select(
+        "game_id", acc.accuracy_fold(F.col("moves"))["swings"].alias("w"))
     return folded.select("game_id", F.inline("w")).select(
         "game_id", "ply", "side", "acc_all", "acc_side")
