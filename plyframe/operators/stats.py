@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.functions.classes import archive_name, year_of
 from plyframe.operators.dims import listed_families
 from plyframe.operators.games import classify, label_openings, score
 
-_SCORE = (F.when(F.col("result_value") == 1, 1.0)
-          .when(F.col("result_value") == 0, 0.5).otherwise(0.0))
+def _white_score() -> Column:
+    """White's score: 1 for a win, 0.5 for a draw, 0 for a loss."""
+    return (F.when(F.col("result_value") == 1, 1.0)
+             .when(F.col("result_value") == 0, 0.5).otherwise(0.0))
 
 
 def corpus_stats(games: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def family_accuracy(games: DataFrame, families: DataFrame) -> DataFrame:
     listed = listed_families(families, "popularity")
     g = g.withColumnRenamed("family_popularity", "family").join(listed, "family", "left_semi")
     return g.groupBy("family", "time_control").agg(
-        F.count(F.lit(1)).alias("games"), F.avg(_SCORE).alias("white_score"),
+        F.count(F.lit(1)).alias("games"), F.avg(_white_score()).alias("white_score"),
         F.avg("avg_accuracy_white").alias("mean_white"),
         F.avg("avg_accuracy_black").alias("mean_black"))
 
@@ -115,7 +117,7 @@ def rating_gap_outcomes(games: DataFrame, band_width: int = 100, max_band: int =
     band = F.floor((F.col("white_elo") - F.col("black_elo")) / band_width) * band_width
     band = F.greatest(F.lit(-max_band), F.least(F.lit(max_band), band)).cast("int")
     return g.groupBy("time_control", band.alias("band")).agg(
-        F.count(F.lit(1)).alias("games"), F.avg(_SCORE).alias("white_score"))
+        F.count(F.lit(1)).alias("games"), F.avg(_white_score()).alias("white_score"))
 
 
 def repeated_games(games: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ those of the splitter itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
@@ -110,15 +110,16 @@ def write_games(spark: SparkSession, games: DataFrame, table: str,
     Partitions with new rows are replaced in one dynamic-overwrite commit;
     partitions of ``sources`` left without rows are overwritten by an empty
     file, so a re-ingest that keeps nothing still replaces the old rows. Other
-    partitions are untouched. Running the same ingest again gives the same
-    table, so a stopped run is simply restarted. Returns the sources written
-    without rows.
+    partitions are untouched. The sources that received rows are observed
+    during the write itself, so the games are computed once. Running the same
+    ingest again gives the same table, so a stopped run is simply restarted.
+    Returns the sources written without rows.
     """
-    (games.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .option("compression", "zstd").partitionBy("source").parquet(table))
-    written = {r["source"] for r in
-               spark.read.schema(INGESTED_GAMES).parquet(table)
-               .where(F.col("source").isin(*sources)).select("source").distinct().collect()}
+    seen = Observation("written_sources")
+    observed = games.observe(seen, F.collect_set("source").alias("sources"))
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("compression", "zstd").partitionBy("source").parquet(table))
+    written = set(seen.get.get("sources") or [])
     empty = sorted(set(sources) - written)
     columns = [f for f in INGESTED_GAMES.fields if f.name != "source"]
     blank = spark.createDataFrame([], StructType(columns))
