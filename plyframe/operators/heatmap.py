@@ -95,20 +95,28 @@ def heatmap_cells(games: DataFrame, families: DataFrame, opening_moves: int = 12
 def heatmap_grid(cells: DataFrame) -> DataFrame:
     """Dense 10 x 10 grids with sample totals and rates to 6 decimals (0.0 when empty).
 
+    Each heatmap's cells (at most 100) are gathered into one map, and the grid
+    is expanded from it, so the cells are computed once and never joined back.
     Rates are computed on half-points so the integer rounding rule applies.
     """
-    heatmaps = cells.groupBy(*HEAT).agg(F.sum("n").alias("samples"))
-    grid = heatmaps.select(*HEAT, "samples", F.explode(F.sequence(F.lit(0), F.lit(99))).alias("c"))
-    grid = grid.select(*HEAT, "samples", (F.col("c") % 10).cast("int").alias("x"),
-                       (F.col("c") / 10).cast("int").alias("y"))
-    full = grid.join(cells, [*HEAT, "x", "y"], "left")
+    measures = ["n", "n_white", "n_black", "points", "points_white", "points_black"]
+    per_map = cells.groupBy(*HEAT).agg(
+        F.sum("n").alias("samples"),
+        F.map_from_entries(F.collect_list(F.struct(
+            (F.col("y") * 10 + F.col("x")).alias("k"), F.struct(*measures).alias("v"))))
+        .alias("cells"))
+    grid = per_map.select(*HEAT, "samples", "cells",
+                          F.explode(F.sequence(F.lit(0), F.lit(99))).alias("c"))
+    cell = F.try_element_at(F.col("cells"), F.col("c"))
+    full = grid.select(*HEAT, (F.col("c") % 10).cast("int").alias("x"),
+                       (F.col("c") / 10).cast("int").alias("y"), "samples",
+                       *[F.coalesce(cell[m], F.lit(0)).cast("long").alias(m) for m in measures[:3]],
+                       *[F.coalesce(cell[m], F.lit(0.0)).alias(m) for m in measures[3:]])
 
     def rate(points: str, n: str):
         half = F.round(F.col(points) * 2).cast("long")
         return ratio_half_up_or_zero(half, F.col(n) * 2, 6)
 
-    full = full.fillna(0, ["n", "n_white", "n_black"]).fillna(
-        0.0, ["points", "points_white", "points_black"])
     return full.select(*HEAT, "x", "y", "samples", "n", "n_white", "n_black",
                        rate("points", "n").alias("rate"),
                        rate("points_white", "n_white").alias("rate_white"),
@@ -121,11 +129,15 @@ def accuracy_heatmap(games: DataFrame, families: DataFrame, **options) -> DataFr
 
 
 def top_heatmaps(cells: DataFrame, limit: int = 5, min_samples: int = 1) -> DataFrame:
-    """Per bucket: ``All`` (rank 0) and the ``limit`` openings with most samples."""
+    """Per bucket: ``All`` (rank 0) and the ``limit`` openings with most samples.
+
+    One window ranks ``All`` apart from the other openings, so the cells are
+    read once.
+    """
     totals = cells.groupBy(*HEAT).agg(F.sum("n").alias("samples"))
     bucket = ["time_control", "rating_bracket"]
-    rank = Window.partitionBy(*bucket).orderBy(F.col("samples").desc(), "opening")
-    others = (totals.where((F.col("opening") != ALL) & (F.col("samples") >= min_samples))
-              .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= limit))
-    everything = totals.where(F.col("opening") == ALL).withColumn("rank", F.lit(0))
-    return everything.unionByName(others).select(*HEAT, "samples", "rank")
+    is_all = F.col("opening") == ALL
+    rank = Window.partitionBy(*bucket, is_all).orderBy(F.col("samples").desc(), "opening")
+    ranked = (totals.where(is_all | (F.col("samples") >= min_samples))
+              .withColumn("rank", F.when(is_all, 0).otherwise(F.row_number().over(rank))))
+    return ranked.where(F.col("rank") <= limit).select(*HEAT, "samples", "rank")

@@ -8,7 +8,7 @@ those of the splitter itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
@@ -48,17 +48,13 @@ def selected(games: DataFrame, eval_only: bool = True, tc_only: bool = True) ->
 
 
 def with_game_ids(games: DataFrame, id_base: int = 0) -> DataFrame:
-    """Dense 64-bit ids: ``id_base`` plus the game's position over files in name order.
+    """Unique 64-bit ids at or above ``id_base``, assigned without a shuffle.
 
-    Only one row per archive file reaches the small offset table.
+    ``monotonically_increasing_id`` puts the partition number in the upper
+    bits, so ids from one run never collide; ``id_base`` keeps them above the
+    ids already stored.
     """
-    per_file = games.groupBy("source_file").agg(F.max("game_no").alias("_n"))
-    order = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("source_file",
-                              F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_off"))
-    return (games.join(offsets, "source_file")
-                 .withColumn("game_id", F.lit(id_base) + F.col("_off") + F.col("game_no"))
-                 .drop("_off"))
+    return games.withColumn("game_id", F.lit(id_base) + F.monotonically_increasing_id())
 
 
 def ingest_frame(lines: DataFrame, id_base: int = 0, eval_only: bool = True,
