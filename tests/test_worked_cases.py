@@ -273,3 +273,24 @@ def test_approximate_answers_are_close(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_refresh_replaces_only_reingested_archives(spark, sf001):
+    from plyframe.functions.classes import archive_name
+    from plyframe.plans import jobs
+    stored = spark.read.parquet(f"{sf001}/stored_games.parquet")
+    lines = spark.read.parquet(f"{sf001}/pgn_lines.parquet")
+    refreshed = jobs.games_refresh(spark, sf001)
+    reingested = {r.s for r in lines.select(archive_name(F.col("source_file")).alias("s"))
+                  .distinct().collect()}
+    new_rows = jobs.ingest_games(spark, sf001)
+    kept = stored.where(~F.col("source").isin(*reingested))
+    assert refreshed.count() == kept.count() + new_rows.count()
+    cols = ["game_id", "source", "site", "utc_date", "opening"]
+    assert kept.select(*cols).exceptAll(refreshed.select(*cols)).count() == 0
+    stale = refreshed.where(F.col("source").isin(*reingested)).select("source", "site", "utc_date")
+    assert stale.exceptAll(new_rows.select("source", "site", "utc_date")).count() == 0
+    kept_ids = {r.game_id for r in kept.select("game_id").collect()}
+    new_ids = [r.game_id for r in refreshed.where(F.col("source").isin(*reingested))
+               .select("game_id").collect()]
+    assert len(set(new_ids)) == len(new_ids) and not kept_ids & set(new_ids)
