@@ -12,7 +12,7 @@ lines joined back and gathered per game. No step groups a whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.functions.openings import strip_ws
@@ -45,9 +45,11 @@ def line_flags(lines: DataFrame) -> DataFrame:
     # paragraph number: blank lines seen so far
     flags = running_sum(flags, [_FILE], _ORDER, F.col("blank"), "par")
     flags = flags.withColumn("pkey", F.when(F.col("blank"), F.col("par") - 1).otherwise(F.col("par")))
-    para = Window.partitionBy(_FILE, "pkey")
-    flags = (flags
-             .withColumn("first_mv", F.min(F.when(F.col("mv"), _pos())).over(para))
+    # first movetext line of each paragraph: an aggregation (combined on the map
+    # side) joined back, so even a paragraph that never ends stays spread out
+    paragraphs = (flags.where(F.col("mv")).groupBy(_FILE, "pkey")
+                  .agg(F.min(_pos()).alias("first_mv")))
+    flags = (flags.join(paragraphs, [_FILE, "pkey"], "left")
              # a blank line closing a paragraph that holds movetext ends a game
              .withColumn("ends", F.col("blank") & F.col("first_mv").isNotNull()))
     return running_sum(flags, [_FILE], _ORDER, F.col("ends"), "game_seq", exclusive=True)
