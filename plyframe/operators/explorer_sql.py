@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the opening explorer and the queries built on it.
+"""DuckDB SQL stating the results of the opening explorer and the queries built on it.
 
 The tree is pruned level by level with a recursive query, independently of
 the Spark job, which ranks every prefix once and semi-joins each level to

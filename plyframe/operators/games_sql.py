@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB) for the per-game columns, used to test the Spark jobs.
+"""DuckDB SQL stating the results of the per-game columns, used to test the Spark jobs.
 
 Each constant reads the project tables as views named after them and states
 what the matching job returns, computed independently of the Spark code. The
-fragments are common table expressions shared by the other reference SQL
+fragments are common table expressions shared by the other SQL
 modules.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the accuracy heatmap and the queries built on it."""
+"""DuckDB SQL stating the results of the accuracy heatmap and the queries built on it."""
 
 from plyframe.operators.games_sql import CLASSED, LABELLED, SWINGS
 

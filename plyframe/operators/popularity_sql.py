@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the popularity report and the queries built on it.
+"""DuckDB SQL stating the results of the popularity report and the queries built on it.
 
 Ratios of counts are rounded half up on integers:
 ``((2 * n * 10^d + m) div (2 * m)) / 10^d``.

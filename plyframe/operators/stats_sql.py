@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the corpus statistics and quality reports."""
+"""DuckDB SQL stating the results of the corpus statistics and quality reports."""
 
 from plyframe.operators.games_sql import CLASSED, LABELLED, SWINGS
 

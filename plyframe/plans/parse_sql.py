@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for splitting and parsing archive text, used to test the jobs.
+"""DuckDB SQL stating the results of splitting and parsing archive text, used to test the jobs.
 
 The SQL reads each archive's lines in one ordered window, which is the plain
 statement of the rules; the Spark jobs reach the same games without putting

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def compare(spark_df, sql: str, base: str, keys: list[str] | None = None,
     names = rel.columns
     missing = [c for c in cols if c not in names]
     if missing:
-        return [f"reference SQL lacks columns {missing}"]
+        return [f"SQL result lacks columns {missing}"]
     idx = [names.index(c) for c in cols]
     want = [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
     kpos = [cols.index(k) for k in keys or []]

@@ -1,4 +1,4 @@
-"""Hand-built inputs for the rules that reference SQL does not cover well.
+"""Hand-built inputs for the rules that SQL does not state well.
 
 The PGN text, manifests and games below are made up for the tests.
 """
