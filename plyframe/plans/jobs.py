@@ -27,7 +27,7 @@ from plyframe.plans.archives import ingest_archive_files as ingest_uploads
 from plyframe.plans import reports as R
 from plyframe.plans.refresh import refresh_games
 from plyframe.sources.archives import audit_archives
-from plyframe.session import checkpoint_dir
+from plyframe.session import checkpoint_dir, spread
 from plyframe.sources.pgn_text import lines_from_table
 from plyframe.sources.tables import read_table
 
@@ -38,6 +38,11 @@ def _games(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stored_games")
 
 
+def _games_spread(spark: SparkSession, base: str) -> DataFrame:
+    """The games scan for CPU-heavy per-game jobs (accuracy, prefixes), spread over the cores."""
+    return spread(read_table(spark, base, "stored_games"))
+
+
 def _families(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "opening_families")
 
@@ -66,15 +71,15 @@ def opening_labels(spark, base):
 
 
 def eval_swings(spark, base):
-    return G.eval_swings(_games(spark, base))
+    return G.eval_swings(_games_spread(spark, base))
 
 
 def running_accuracy(spark, base):
-    return G.running_accuracy(_games(spark, base))
+    return G.running_accuracy(_games_spread(spark, base))
 
 
 def game_accuracy(spark, base):
-    return G.game_accuracy(_games(spark, base))
+    return G.game_accuracy(_games_spread(spark, base))
 
 
 def numbered_movetext(spark, base):
@@ -86,7 +91,7 @@ def detect_opening(spark, base):
 
 
 def games_encode(spark, base):
-    return L.games_encode(_games(spark, base))
+    return L.games_encode(_games_spread(spark, base))
 
 
 def late_games(spark, base):
@@ -113,7 +118,7 @@ def source_label(spark, base):
 
 
 def accuracy_by_rating(spark, base):
-    return S.accuracy_by_rating(_games(spark, base))
+    return S.accuracy_by_rating(_games_spread(spark, base))
 
 
 def blunder_rates(spark, base):
@@ -121,7 +126,7 @@ def blunder_rates(spark, base):
 
 
 def accuracy_quantiles(spark, base):
-    return S.accuracy_quantiles(_games(spark, base))
+    return S.accuracy_quantiles(_games_spread(spark, base))
 
 
 def distinct_sites_approx(spark, base):
@@ -129,11 +134,11 @@ def distinct_sites_approx(spark, base):
 
 
 def eval_coverage(spark, base):
-    return S.eval_coverage(_games(spark, base))
+    return S.eval_coverage(_games_spread(spark, base))
 
 
 def family_accuracy(spark, base):
-    return S.family_accuracy(_games(spark, base), _families(spark, base))
+    return S.family_accuracy(_games_spread(spark, base), _families(spark, base))
 
 
 def rating_gap_outcomes(spark, base):
@@ -180,23 +185,23 @@ def opening_trends(spark, base):
 # --- heatmap -------------------------------------------------------------------------
 
 def player_samples(spark, base):
-    return H.player_samples(_games(spark, base))
+    return H.player_samples(_games_spread(spark, base))
 
 
 def phase_accuracy(spark, base):
-    return H.phase_accuracy(_games(spark, base))
+    return H.phase_accuracy(_games_spread(spark, base))
 
 
 def heatmap_cells(spark, base):
-    return H.heatmap_cells(_games(spark, base), _families(spark, base))
+    return H.heatmap_cells(_games_spread(spark, base), _families(spark, base))
 
 
 def accuracy_heatmap(spark, base):
-    return H.accuracy_heatmap(_games(spark, base), _families(spark, base))
+    return H.accuracy_heatmap(_games_spread(spark, base), _families(spark, base))
 
 
 def accuracy_heatmap_unlisted(spark, base):
-    return H.accuracy_heatmap(_games(spark, base), _families(spark, base),
+    return H.accuracy_heatmap(_games_spread(spark, base), _families(spark, base),
                               group_unlisted=False, include_unknown=True)
 
 
@@ -211,22 +216,22 @@ def heatmap_slices(spark, base):
 # --- explorer ------------------------------------------------------------------------
 
 def next_move_stats(spark, base):
-    return X.line_stats(_games(spark, base)).select(
+    return X.line_stats(_games_spread(spark, base)).select(
         "time_control", "rating_bracket", "path", "depth", "move", "count", "white_rate",
         "draw_rate", "black_rate")
 
 
 def top_moves(spark, base):
-    return X.top_moves(X.line_stats(_games(spark, base))).select(
+    return X.top_moves(X.line_stats(_games_spread(spark, base))).select(
         "time_control", "rating_bracket", "path", "depth", "count", "rank")
 
 
 def opening_explorer(spark, base):
-    return X.opening_explorer(_games(spark, base))
+    return X.opening_explorer(_games_spread(spark, base))
 
 
 def opening_tree(spark, base):
-    return X.opening_tree(_games(spark, base))
+    return X.opening_tree(_games_spread(spark, base))
 
 
 def tree_weights(spark, base):
@@ -368,12 +373,12 @@ def ingest_archive_files(spark, base):
 
 def report_documents(spark, base):
     """Nested per-bucket payloads of the popularity, heatmap and explorer reports."""
-    return R.report_documents(_games(spark, base), _families(spark, base))
+    return R.report_documents(_games_spread(spark, base), _families(spark, base))
 
 
 def run_reports(spark, base):
     """Run the three reports by name, export them, and read the exported records back."""
-    folders = R.run_reports(spark, _games(spark, base), _families(spark, base),
+    folders = R.run_reports(spark, _games_spread(spark, base), _families(spark, base),
                             ["popularity", "heatmap", "explorer"],
                             scratch_folder(spark, "reports"))
     return R.read_reports(spark, folders)

@@ -76,12 +76,17 @@ def heatmap_documents(grid: DataFrame, kept: DataFrame | None = None) -> DataFra
     per_bucket = maps.groupBy(*BUCKET).agg(
         F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("opening", "m")))))
         .alias("payload"))
+    # each time control lists all five brackets; its (at most five) payloads are
+    # gathered once and spread back over the brackets, so the grid is read once
+    per_tc = per_bucket.groupBy("time_control").agg(F.map_from_entries(
+        F.collect_list(F.struct("rating_bracket", "payload"))).alias("by_bracket"))
     brackets = F.array(*[F.lit(b) for b, _ in BRACKETS], F.lit(TOP_BRACKET))
-    every = (grid.select("time_control").distinct()
-             .select("time_control", F.explode(brackets).alias("rating_bracket")))
-    return every.join(per_bucket, BUCKET, "left").select(
+    every = per_tc.select("time_control", "by_bracket",
+                          F.explode(brackets).alias("rating_bracket"))
+    return every.select(
         F.lit("heatmap").alias("report"), *BUCKET,
-        F.coalesce("payload", F.lit("{}")).alias("payload"))
+        F.coalesce(F.try_element_at("by_bracket", F.col("rating_bracket")), F.lit("{}"))
+        .alias("payload"))
 
 
 def _with_node_json(level: DataFrame) -> DataFrame:

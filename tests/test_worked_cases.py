@@ -294,3 +294,30 @@ def test_refresh_replaces_only_reingested_archives(spark, sf001):
     new_ids = [r.game_id for r in refreshed.where(F.col("source").isin(*reingested))
                .select("game_id").collect()]
     assert len(set(new_ids)) == len(new_ids) and not kept_ids & set(new_ids)
+
+
+def test_heatmap_and_popularity_documents_match_the_flat_tables(spark, sf001):
+    from plyframe.plans import jobs
+    grid = jobs.accuracy_heatmap(spark, sf001)
+    flat = {(r.time_control, r.rating_bracket, r.opening, r.y, r.x):
+            (r.rate, r.rate_white, r.rate_black, r.n, r.n_white, r.n_black) for r in grid.collect()}
+    docs = R.heatmap_documents(grid).collect()
+    per_tc = {}
+    seen = 0
+    for d in docs:
+        per_tc[d.time_control] = per_tc.get(d.time_control, 0) + 1
+        for opening, m in json.loads(d.payload).items():
+            for y in range(10):
+                for x in range(10):
+                    key = (d.time_control, d.rating_bracket, opening, y, x)
+                    assert tuple(m["heatmap"][y][x]) + tuple(m["cell_samples"][y][x]) == flat[key]
+                    seen += 1
+    assert seen == len(flat) and set(per_tc.values()) == {5}
+    pop = jobs.opening_popularity(spark, sf001)
+    ranked = {(r.time_control, r.rating_bracket): [] for r in pop.collect()}
+    for r in pop.orderBy("rank").collect():
+        ranked[(r.time_control, r.rating_bracket)].append(
+            {"name": r.name, "popularity": r.popularity, "color": r.color, "count": r["count"],
+             "win_rate": [r.draw_rate, r.white_rate, r.black_rate]})
+    for d in R.popularity_documents(pop).collect():
+        assert json.loads(d.payload) == ranked[(d.time_control, d.rating_bracket)]
