@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plyframe.functions.accuracy import finite
 from plyframe.functions.classes import archive_name, year_of
 from plyframe.operators.dims import listed_families
 from plyframe.operators.games import classify, label_openings, score
@@ -154,3 +155,19 @@ def games_for_source(games: DataFrame, name: str) -> DataFrame:
     if picked.isEmpty():
         raise KeyError(f"unknown archive: {name}")
     return picked
+
+
+def eval_depth_profile(games: DataFrame) -> DataFrame:
+    """Per time-control class and ply number: games reaching the ply, how many of them
+    carry a finite evaluation there, and that share.
+
+    Shows where engine analysis stops in the archives. The plies are exploded
+    and combined on the map side per (class, ply), a small, bounded key set.
+    """
+    g = classify(games.select("time_control_raw", "white_elo", "black_elo", "result_raw",
+                              "moves"))
+    plies = g.select("time_control", F.posexplode("moves").alias("ply", "m"))
+    agg = plies.groupBy("time_control", "ply").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(finite(F.col("m.eval")).isNotNull()).cast("long").alias("evaluated"))
+    return agg.withColumn("share", F.col("evaluated") / F.col("games"))

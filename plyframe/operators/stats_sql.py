@@ -92,3 +92,14 @@ FROM stored_games ORDER BY source_file, game_id LIMIT 3"""
 GAMES_FOR_SOURCE = """
 SELECT game_id, source, site, utc_date, opening, moves
 FROM stored_games WHERE source = 'games_2020-12'"""
+
+EVAL_DEPTH_PROFILE = f"""
+WITH {CLASSED},
+plies AS (
+  SELECT time_control, unnest(moves).eval AS ev, generate_subscripts(moves, 1) - 1 AS ply
+  FROM bracketed
+)
+SELECT time_control, CAST(ply AS INTEGER) AS ply, count(*) AS games,
+  count(*) FILTER (WHERE isfinite(ev)) AS evaluated,
+  count(*) FILTER (WHERE isfinite(ev)) / count(*) AS share
+FROM plies GROUP BY ALL"""

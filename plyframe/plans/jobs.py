@@ -141,6 +141,10 @@ def family_accuracy(spark, base):
     return S.family_accuracy(_games_spread(spark, base), _families(spark, base))
 
 
+def eval_depth_profile(spark, base):
+    return S.eval_depth_profile(_games_spread(spark, base))
+
+
 def rating_gap_outcomes(spark, base):
     return S.rating_gap_outcomes(_games(spark, base))
 
