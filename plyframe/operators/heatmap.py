@@ -141,3 +141,22 @@ def top_heatmaps(cells: DataFrame, limit: int = 5, min_samples: int = 1) -> Data
     ranked = (totals.where(is_all | (F.col("samples") >= min_samples))
               .withColumn("rank", F.when(is_all, 0).otherwise(F.row_number().over(rank))))
     return ranked.where(F.col("rank") <= limit).select(*HEAT, "samples", "rank")
+
+
+def accuracy_by_phase_family(games: DataFrame, families: DataFrame,
+                             opening_moves: int = 12) -> DataFrame:
+    """Per listed heatmap family, time control and own-rating bracket: samples, mean
+    opening and after-opening accuracy, and the mean score of those samples.
+
+    Uses the same samples as the heatmap (players whose running series is
+    longer than ``opening_moves``); unrounded means of the unclamped phases.
+    """
+    s = with_phases(player_samples(games), opening_moves)
+    listed = listed_families(families, "heatmap")
+    s = s.join(listed, "family", "left_semi")
+    return s.groupBy("family", F.lower("time_control").alias("time_control"),
+                     F.col("bracket").alias("rating_bracket")).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.avg("opening_acc").alias("mean_opening"),
+        F.avg("after_acc").alias("mean_after"),
+        F.avg("score").alias("mean_score"))

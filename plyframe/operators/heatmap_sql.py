@@ -143,3 +143,12 @@ answered AS (
   WHERE q.side IN ('white', 'black', 'both')
 )
 SELECT query_id, x, y, x0, y0, value, games, games < 10 AS sparse FROM answered"""
+
+ACCURACY_BY_PHASE_FAMILY = f"""
+WITH {_SAMPLES}
+SELECT family, lower(time_control) AS time_control, bracket AS rating_bracket,
+  count(*) AS samples, avg(opening_acc) AS mean_opening, avg(after_acc) AS mean_after,
+  avg(score) AS mean_score
+FROM binned
+WHERE family IN (SELECT family FROM opening_families WHERE heatmap_list)
+GROUP BY ALL"""

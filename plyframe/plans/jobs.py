@@ -196,6 +196,10 @@ def phase_accuracy(spark, base):
     return H.phase_accuracy(_games_spread(spark, base))
 
 
+def accuracy_by_phase_family(spark, base):
+    return H.accuracy_by_phase_family(_games_spread(spark, base), _families(spark, base))
+
+
 def heatmap_cells(spark, base):
     return H.heatmap_cells(_games_spread(spark, base), _families(spark, base))
 
