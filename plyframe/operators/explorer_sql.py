@@ -263,3 +263,32 @@ matches AS (
 SELECT t.game_id, (SELECT arg_min(name, (-l, position)) FROM matches m
                    WHERE m.game_id = t.game_id) AS detected
 FROM texts t"""
+
+EXPLORER_NAME_COVERAGE = f"""
+{_EXPLORER},
+catalog AS (
+  SELECT name AS cat_name, position, array_to_string(list_transform(
+    string_split(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), ' '), lambda m, i:
+    CASE WHEN i % 2 = 1 THEN ((i - 1) // 2 + 1)::VARCHAR || '. ' || m ELSE m END), ' ')
+    AS cat_text
+  FROM opening_catalog
+),
+texts AS (
+  SELECT time_control, rating_bracket, path, name, array_to_string(list_transform(path,
+    lambda m, i: CASE WHEN i % 2 = 1 THEN ((i - 1) // 2 + 1)::VARCHAR || '. ' || m ELSE m END),
+    ' ') AS text
+  FROM explorer
+),
+detected AS (
+  SELECT t.time_control, t.rating_bracket, t.path, any_value(t.name) AS name,
+    arg_min(c.cat_name, (-len(c.cat_text), c.position)) AS d
+  FROM texts t LEFT JOIN catalog c ON starts_with(t.text, c.cat_text)
+  GROUP BY t.time_control, t.rating_bracket, t.path
+)
+SELECT time_control, rating_bracket, count(*) AS nodes, count(d) AS detected,
+  count(*) FILTER (WHERE d IS NOT NULL
+    AND name = regexp_replace(split_part(d, ':', 1), '^\\s+|\\s+$', '', 'g')) AS agree,
+  CASE WHEN count(d) > 0 THEN count(*) FILTER (WHERE d IS NOT NULL
+    AND name = regexp_replace(split_part(d, ':', 1), '^\\s+|\\s+$', '', 'g')) / count(d)
+  END AS share
+FROM detected GROUP BY ALL"""

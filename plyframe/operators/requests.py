@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.functions.movetext import clean_movetext, movetext_sans, numbered_movetext
@@ -88,30 +88,56 @@ def _catalog_texts(catalog: DataFrame) -> list[tuple[str, str, int]]:
     return [(r["text"], r["name"], r["position"]) for r in rows]
 
 
-def detect_opening(games: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Name each game by the longest catalog line its numbered movetext starts with.
+def detected_name(text: Column, catalog: DataFrame) -> Column:
+    """Name of the longest catalog line (numbered form) that ``text`` starts with.
 
     Ties on length go to the smallest catalog position; no match gives null.
     The catalog becomes one literal lookup map, so matching is a projection
-    over the games with no join or shuffle: for each catalog line length the
-    game's prefix of that length is looked up.
+    with no join or shuffle: for each catalog line length the text's prefix
+    of that length is looked up.
     """
     entries = _catalog_texts(catalog)
     best: dict[str, tuple[int, str]] = {}
-    for text, name, position in entries:
-        if text not in best or position < best[text][0]:
-            best[text] = (position, name)
+    for line, name, position in entries:
+        if line not in best or position < best[line][0]:
+            best[line] = (position, name)
     if not best:
-        return games.select("game_id", F.lit(None).cast("string").alias("detected"))
-    lookup = F.create_map(*[x for text, (pos, name) in best.items()
-                            for x in (F.lit(text), F.lit(name))])
+        return F.lit(None).cast("string")
+    lookup = F.create_map(*[x for line, (pos, name) in best.items()
+                            for x in (F.lit(line), F.lit(name))])
     lengths = sorted({len(t) for t in best}, reverse=True)
-    text = numbered_movetext(F.transform("moves", lambda m: m["move"]))
-    numbered = games.select("game_id", text.alias("_t"))
     hits = F.filter(F.transform(F.array(*[F.lit(n) for n in lengths]), lambda n: F.when(
-        F.length("_t") >= n, F.try_element_at(lookup, F.substring("_t", 1, n)))),
+        F.length(text) >= n, F.try_element_at(lookup, F.substring(text, 1, n)))),
         lambda x: x.isNotNull())
-    return numbered.select("game_id", F.try_element_at(hits, F.lit(1)).alias("detected"))
+    return F.try_element_at(hits, F.lit(1))
+
+
+def detect_opening(games: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Name each game by the longest catalog line its numbered movetext starts with."""
+    text = numbered_movetext(F.transform("moves", lambda m: m["move"]))
+    numbered = games.select("game_id", text.alias("_t"))
+    return numbered.select("game_id", detected_name(F.col("_t"), catalog).alias("detected"))
+
+
+def explorer_name_coverage(tree: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per bucket: how often an explorer node's most frequent family agrees with the
+    catalog opening its own move path starts with.
+
+    ``nodes`` counts kept nodes, ``detected`` those whose path matches a catalog
+    line, ``agree`` those whose name equals the family (text before ':',
+    trimmed) of the detected opening; ``share = agree / detected``, null when
+    nothing is detected. Audits the opening names written in the archives.
+    """
+    named = tree.select("time_control", "rating_bracket", "name",
+                        detected_name(numbered_movetext(F.col("path")), catalog).alias("_d"))
+    family = strip_ws(F.substring_index(F.col("_d"), ":", 1))
+    agg = named.groupBy("time_control", "rating_bracket").agg(
+        F.count(F.lit(1)).alias("nodes"),
+        F.count("_d").alias("detected"),
+        F.count_if(F.col("_d").isNotNull() & (F.col("name") == family)).cast("long")
+        .alias("agree"))
+    return agg.withColumn("share", F.when(F.col("detected") > 0,
+                                          F.col("agree") / F.col("detected")))
 
 
 def clean_requests(queries: DataFrame) -> DataFrame:

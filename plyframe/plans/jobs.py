@@ -255,6 +255,11 @@ def opening_subtree(spark, base):
                              read_table(spark, base, "opening_catalog"))
 
 
+def explorer_name_coverage(spark, base):
+    return Q.explorer_name_coverage(opening_explorer(spark, base),
+                                    read_table(spark, base, "opening_catalog"))
+
+
 def line_lookup(spark, base):
     return Q.line_lookup(_queries(spark, base), opening_explorer(spark, base))
 
