@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,8 +33,10 @@ def build_session(master: str | None = None, app_name: str = "plyframe",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when none is configured: lineage cuts and streaming state must live
-    on storage every executor can reach, never on a machine-local folder.
+    On a cluster, raises when none is configured: lineage cuts and streaming
+    state must live on storage every executor can reach, never on a
+    machine-local folder. A local-mode session (one machine, as in tests)
+    without the setting gets a new temporary folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,7 +44,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        configured = tempfile.mkdtemp(prefix="plyframe-checkpoints-")
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
