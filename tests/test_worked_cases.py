@@ -321,3 +321,20 @@ def test_heatmap_and_popularity_documents_match_the_flat_tables(spark, sf001):
              "win_rate": [r.draw_rate, r.white_rate, r.black_rate]})
     for d in R.popularity_documents(pop).collect():
         assert json.loads(d.payload) == ranked[(d.time_control, d.rating_bracket)]
+
+
+def test_legacy_layout_round_trip(spark):
+    from plyframe.operators import legacy as L
+    # made-up games: a quote and a backslash in a move, NaN and missing evals, no plies
+    rows = [(1, "s", "u1", [('e4"', 0.25, None, None), ("e5\\", float("nan"), "?", "mistake"),
+                            ("Nf3", None, "!!", "brilliant")]),
+            (2, "s", None, []), (3, "s", "u3", None)]
+    games = spark.createDataFrame(rows, f"game_id long, source string, site string, moves {MOVES_TYPE}")
+    encoded = L.games_encode(games)
+    first = json.loads(encoded.where("game_id = 1").first().moves_json)
+    assert first == [{"move": 'e4"', "eval": 0.25}, {"move": "e5\\", "eval": None, "tag": "?",
+                                                      "label": "mistake"},
+                     {"move": "Nf3", "eval": None, "tag": "!!", "label": "brilliant"}]
+    back = {r.game_id: [tuple(m) for m in r.moves] for r in L.games_decode(encoded).collect()}
+    assert back == {1: [('e4"', 0.25, None, None), ("e5\\", None, "?", "mistake"),
+                        ("Nf3", None, "!!", "brilliant")], 2: [], 3: []}
