@@ -338,3 +338,25 @@ def test_legacy_layout_round_trip(spark):
     back = {r.game_id: [tuple(m) for m in r.moves] for r in L.games_decode(encoded).collect()}
     assert back == {1: [('e4"', 0.25, None, None), ("e5\\", None, "?", "mistake"),
                         ("Nf3", None, "!!", "brilliant")], 2: [], 3: []}
+
+
+def test_upload_ingest_decodes_like_python(spark, sf001, tmp_path):
+    from plyframe.plans.archives import ingest_archive_files
+    files = spark.read.parquet(f"{sf001}/archive_files.parquet")
+    sums = spark.read.parquet(f"{sf001}/checksum_lines.parquet")
+    rejected = {r.path for r in ingest_archive_files(spark, files, sums, str(tmp_path / "t")).collect()}
+    statuses = {r.path: r.status for r in audit_archives(files, sums).collect()}
+    assert rejected == {p for p, s in statuses.items() if s == "mismatch"}
+    rows, line_id = [], 0
+    for r in files.collect():
+        if r.path in rejected:
+            continue
+        text = bytes(r.content).decode("utf-8", errors="replace").removeprefix("\ufeff")
+        name = r.path.rsplit("/", 1)[1]
+        for i, line in enumerate(text.split("\n") if text else []):
+            line_id += 1
+            rows.append((line_id, name, i + 1, line.removesuffix("\r")))
+    want = I.ingest_frame(spark.createDataFrame(rows, PGN_LINES).select(
+        "source_file", "line_no", "line_id", "text")).select("site", "utc_date", "moves")
+    got = I.read_games(spark, str(tmp_path / "t")).select("site", "utc_date", "moves")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
