@@ -110,16 +110,16 @@ def removable_windows(docs: DataFrame, min_words: int = 13) -> DataFrame:
 
 def without_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """Each row of ``docs`` with its words counted and the repeated ones taken out.
+    """``docs`` with its words counted and the repeated ones taken out.
 
-    Returns the key, ``n_words``, ``n_removed`` and ``kept``: the remaining words joined by one
-    space, or the text as it was if none was removed. Words are runs of anything but ASCII white
-    space. A null text has no words and stays null. Rows with equal keys do not count as repeats
-    of each other, and a row without a key keeps all its words.
+    Adds ``n_words``, ``n_removed`` and ``kept``: the remaining words joined by one space, or the
+    text as it was if none was removed. Words are runs of anything but ASCII white space. A null
+    text has no words and stays null. Rows with equal keys do not count as repeats of each other,
+    and a row without a key keeps all its words.
     """
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts, repeated = frame["text"].tolist(), frame["hashes"].tolist()
+    def run(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for text_column, hash_column in columns:
+            texts, repeated = text_column.tolist(), hash_column.tolist()
             counts, removed, kept = [], [], list(texts)
             for start, end in batches(texts):
                 words = split_words(texts[start:end], WHITE)
@@ -140,14 +140,17 @@ def without_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id",
                             words.start[low:high][free].tolist(), words.end[low:high][free].tolist(),
                             strict=True)]).decode()
                 removed.append(taken)
-            if texts:
-                yield pd.DataFrame({"key": frame["key"], "n_words": np.concatenate(counts),
-                                    "n_removed": np.concatenate(removed), "kept": kept})
-
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    found = rows.join(removable_windows(rows, min_words), "key", "left")
-    return found.mapInPandas(run, "key long, n_words long, n_removed long, kept string"
-                             ).withColumnRenamed("key", key)
+            yield pd.DataFrame({"n_words": np.concatenate([*counts, np.zeros(0, np.int64)]),
+                                "n_removed": np.concatenate([*removed, np.zeros(0, np.int64)]),
+                                "kept": kept})
+
+    others = [F.col(c).alias(f"_own_{c}") for c in docs.columns if c not in (key, text)]
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), *others)
+    found = rows.join(removable_windows(rows.select("key", "text"), min_words), "key", "left")
+    clean = F.pandas_udf(run, "n_words long, n_removed long, kept string")
+    own = [F.col({key: "key", text: "text"}.get(c, f"_own_{c}")).alias(c) for c in docs.columns
+           if c not in ("n_words", "n_removed", "kept")]
+    return found.withColumn("_clean", clean("text", "hashes")).select(*own, "_clean.*")
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_matches_a_plain_loop(spark):
              (11, passages[3]), (400, "same " * 3000), (401, "same " * 13), (402, " ".join("abc"))]
     docs = spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, hashes string")
     for n in (5, 13, 26):
-        got = [tuple(r) for r in without_repeats(docs.repartition(5), n).collect()]
+        got = [tuple(r) for r in without_repeats(docs.repartition(5), n).drop("text", "hashes").collect()]
         assert order(got) == order(expected(rows, n))
 
 
