@@ -12,7 +12,8 @@ windows whose anchor is repeated in another document go on to the next level, at
 which they are compared at twice the length, until the last level compares the
 windows themselves.
 
-Hashes have 64 bits; no text is compared after them.
+Windows are compared by 64-bit hashes, without looking at their text again. Anchors
+only exclude, so 48 bits do for them, and for telling apart one document's windows.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ _SHORTEST = 7  # words of the first level's runs, at most
 
 
 def level_lengths(min_words: int) -> list[int]:
-    """Run lengths from the first level to ``min_words``, each at most twice the one before."""
+    """Run lengths from the first level to ``min_words``, each about twice the one before."""
     lengths = [min_words]
     while lengths[0] > _SHORTEST:
-        lengths.insert(0, (lengths[0] + 1) // 2)
+        lengths.insert(0, lengths[0] // 2)
     return lengths
 
 
@@ -46,7 +47,11 @@ def window_anchors(words: np.ndarray, length: int, min_words: int) -> np.ndarray
         step = min(covered, span - covered)
         smallest = np.minimum(smallest[:-step], smallest[step:])
         covered += step
-    return smallest.view(np.int64)
+    return smallest.view(np.int64) if length == min_words else _short(smallest)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(16)).view(np.int64)
 
 
 def _window_ranges(words: Words, min_words: int) -> Iterator[tuple[int, int, int]]:
@@ -61,7 +66,7 @@ def _held(anchors: np.ndarray, repeated: np.ndarray | None) -> np.ndarray:
 
 
 def _anchors_at(docs: DataFrame, length: int, before: int | None, min_words: int) -> DataFrame:
-    """Rows (hash, key) of the anchors at one level, of windows that passed the level before."""
+    """Rows (key, hash) of the anchors at one level, of windows that passed the level before."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if before is not None:
@@ -84,28 +89,29 @@ def _anchors_at(docs: DataFrame, length: int, before: int | None, min_words: int
                     continue
                 new = np.ones(len(anchors), bool)  # neighbours mostly share their anchor
                 new[1:] = (anchors[1:] != anchors[:-1]) | (text_of[1:] != text_of[:-1])
-                yield pd.DataFrame({"hash": anchors[new], "key": keys[start:end][text_of[new]]})
+                yield pd.DataFrame({"key": keys[start:end][text_of[new]], "hash": anchors[new]})
 
-    return docs.mapInPandas(run, "hash long, key long")
+    return docs.mapInPandas(run, "key long, hash long")
 
 
 def removable_windows(docs: DataFrame, min_words: int = 13) -> DataFrame:
-    """Per key with any: the hashes of its windows that also start under a smaller key.
+    """Per key with any: short hashes of its windows that also start under a smaller key.
 
     ``docs`` has the columns ``key`` (long) and ``text``.
     """
+    *levels, last = level_lengths(min_words)
     found, before = docs, None
-    for length in level_lengths(min_words):
-        anchors = _anchors_at(found, length, before, min_words).where("key is not null")
-        first = (anchors.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-                 .where("first < last").select("hash", "first"))
-        last_level = length == min_words
-        repeated = (anchors.join(first, "hash")
-                    .where(F.col("key") > F.col("first") if last_level else F.lit(True))
-                    .groupBy("key").agg(F.collect_set("hash").alias("hashes")))
-        if not last_level:
-            found, before = docs.join(repeated, "key", "left"), length
-    return repeated
+    for length in levels:
+        anchors = _anchors_at(found, length, before, min_words)
+        repeated = anchors.groupBy("hash").count().where("count > 1").select("hash")
+        passed = (anchors.where("key is not null").join(repeated, "hash")
+                  .groupBy("key").agg(F.collect_set("hash").alias("hashes")))
+        found, before = docs.join(passed, "key", "left"), length
+    windows = _anchors_at(found, last, before, min_words).where("key is not null")
+    first = windows.groupBy("hash").agg(F.min("key").alias("first"))
+    return (windows.join(first, "hash").where("key > first")
+            .select("key", F.shiftrightunsigned("hash", 16).alias("hash"))
+            .groupBy("key").agg(F.collect_set("hash").alias("hashes")))
 
 
 def without_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id",
@@ -126,7 +132,7 @@ def without_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id",
                 counts.append(words.counts)
                 taken = np.zeros(end - start, np.int64)
                 hashed = [i for i in range(start, end) if repeated[i] is not None]
-                hashes = window_hashes(words.hashes(), min_words).view(np.int64) if hashed else None
+                hashes = _short(window_hashes(words.hashes(), min_words)) if hashed else None
                 for i in hashed:
                     low, high = words.first[i - start], words.first[i - start + 1]
                     hit = np.flatnonzero(_held(hashes[low:max(low, high - min_words + 1)], repeated[i]))

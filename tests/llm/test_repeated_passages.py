@@ -28,8 +28,8 @@ def order(rows):
 
 
 def test_lengths_double():
-    assert level_lengths(13) == [7, 13]
-    assert level_lengths(50) == [7, 13, 25, 50]
+    assert level_lengths(13) == [6, 13]
+    assert level_lengths(50) == [6, 12, 25, 50]
     assert level_lengths(5) == [5]
 
 
