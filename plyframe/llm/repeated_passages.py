@@ -29,6 +29,8 @@ from plyframe.llm.tables import read_columns
 from plyframe.llm.words import WHITE, Words, batches, split_words, window_hashes
 
 _SHORTEST = 7  # words of the first level's runs, at most
+_SHARED = 16  # documents of a batch from which an anchor travels as one row
+_NO_KEY = -1 << 63
 
 
 def level_lengths(min_words: int) -> list[int]:
@@ -66,9 +68,15 @@ def _held(anchors: np.ndarray, repeated: np.ndarray | None) -> np.ndarray:
 
 
 def _anchors_at(docs: DataFrame, length: int, before: int | None, min_words: int) -> DataFrame:
-    """Rows (key, hash) of the anchors at one level, of windows that passed the level before."""
+    """Rows (key, hash, others) of the anchors at one level, of windows that passed the level before.
+
+    The rows are partitioned by hash, once for all that is done with them. Anchors that many
+    documents of a batch share, such as those of a notice on every page, travel as one row, with
+    the smallest key and the ``others``.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            frame = frame[frame["key"] != _NO_KEY]
             if before is not None:
                 frame = frame[frame["hashes"].notna()]
             texts, keys = frame["text"].tolist(), frame["key"].to_numpy()
@@ -89,9 +97,33 @@ def _anchors_at(docs: DataFrame, length: int, before: int | None, min_words: int
                     continue
                 new = np.ones(len(anchors), bool)  # neighbours mostly share their anchor
                 new[1:] = (anchors[1:] != anchors[:-1]) | (text_of[1:] != text_of[:-1])
-                yield pd.DataFrame({"key": keys[start:end][text_of[new]], "hash": anchors[new]})
+                yield _gathered(keys[start:end][text_of[new]], anchors[new])
+
+    keyed = docs.withColumn("key", F.coalesce("key", F.lit(_NO_KEY)))
+    return keyed.mapInPandas(run, "key long, hash long, others array<long>").repartition("hash")
+
+
+def _gathered(keys: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
+    """One row per key and hash, or per hash alone where it has ``_SHARED`` rows or more."""
+    order = np.argsort(hashes, kind="stable")
+    ordered = hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    size = np.diff(np.append(first, len(ordered)))
+    alone = order[np.repeat(size < _SHARED, size)]
+    shared = [(at, np.unique(keys[order[at:at + n]])) for at, n in
+              zip(first[size >= _SHARED].tolist(), size[size >= _SHARED].tolist(), strict=True)]
+    others = np.empty(len(alone) + len(shared), object)
+    for i, (_, group) in enumerate(shared, len(alone)):
+        others[i] = group[1:]
+    return pd.DataFrame({
+        "key": np.concatenate([keys[alone], np.array([g[0] for _, g in shared], np.int64)]),
+        "hash": np.concatenate([hashes[alone], ordered[[at for at, _ in shared]]]), "others": others})
+
 
-    return docs.mapInPandas(run, "key long, hash long")
+def _each_key(rows: DataFrame) -> DataFrame:
+    """(key, hash) for every key of gathered rows."""
+    return rows.select(F.explode(F.when(F.col("others").isNull(), F.array("key"))
+                                 .otherwise(F.concat(F.array("key"), "others"))).alias("key"), "hash", "first")
 
 
 def removable_windows(docs: DataFrame, min_words: int = 13) -> DataFrame:
@@ -103,13 +135,16 @@ def removable_windows(docs: DataFrame, min_words: int = 13) -> DataFrame:
     found, before = docs, None
     for length in levels:
         anchors = _anchors_at(found, length, before, min_words)
-        repeated = anchors.groupBy("hash").count().where("count > 1").select("hash")
-        passed = (anchors.where("key is not null").join(repeated, "hash")
+        documents = F.sum(F.coalesce(F.array_size("others"), F.lit(0)) + 1)
+        repeated = (anchors.groupBy("hash").agg(documents.alias("n"), F.min("key").alias("first"))
+                    .where("n > 1").select("hash", "first"))
+        passed = (_each_key(anchors.join(repeated, "hash"))
                   .groupBy("key").agg(F.collect_set("hash").alias("hashes")))
         found, before = docs.join(passed, "key", "left"), length
-    windows = _anchors_at(found, last, before, min_words).where("key is not null")
+    windows = _anchors_at(found, last, before, min_words)
     first = windows.groupBy("hash").agg(F.min("key").alias("first"))
-    return (windows.join(first, "hash").where("key > first")
+    later = windows.join(first, "hash").where("key > first or others is not null")
+    return (_each_key(later).where("key > first")
             .select("key", F.shiftrightunsigned("hash", 16).alias("hash"))
             .groupBy("key").agg(F.collect_set("hash").alias("hashes")))
 
