@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plyframe.llm.tables import read_columns
@@ -70,9 +70,8 @@ def _held(anchors: np.ndarray, repeated: np.ndarray | None) -> np.ndarray:
 def _anchors_at(docs: DataFrame, length: int, before: int | None, min_words: int) -> DataFrame:
     """Rows (key, hash, others) of the anchors at one level, of windows that passed the level before.
 
-    The rows are partitioned by hash, once for all that is done with them. Anchors that many
-    documents of a batch share, such as those of a notice on every page, travel as one row, with
-    the smallest key and the ``others``.
+    Anchors that many documents of a batch share, such as those of a notice on every page, travel
+    as one row, with the smallest key and the ``others``, so that no hash has many rows.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -100,7 +99,7 @@ def _anchors_at(docs: DataFrame, length: int, before: int | None, min_words: int
                 yield _gathered(keys[start:end][text_of[new]], anchors[new])
 
     keyed = docs.withColumn("key", F.coalesce("key", F.lit(_NO_KEY)))
-    return keyed.mapInPandas(run, "key long, hash long, others array<long>").repartition("hash")
+    return keyed.mapInPandas(run, "key long, hash long, others array<long>")
 
 
 def _gathered(keys: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
@@ -120,10 +119,10 @@ def _gathered(keys: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
         "hash": np.concatenate([hashes[alone], ordered[[at for at, _ in shared]]]), "others": others})
 
 
-def _each_key(rows: DataFrame) -> DataFrame:
-    """(key, hash) for every key of gathered rows."""
+def _each_key(rows: DataFrame, *more: str) -> DataFrame:
+    """(key, hash) and the columns ``more`` for every key of gathered rows."""
     return rows.select(F.explode(F.when(F.col("others").isNull(), F.array("key"))
-                                 .otherwise(F.concat(F.array("key"), "others"))).alias("key"), "hash", "first")
+                                 .otherwise(F.concat(F.array("key"), "others"))).alias("key"), "hash", *more)
 
 
 def removable_windows(docs: DataFrame, min_words: int = 13) -> DataFrame:
@@ -132,20 +131,15 @@ def removable_windows(docs: DataFrame, min_words: int = 13) -> DataFrame:
     ``docs`` has the columns ``key`` (long) and ``text``.
     """
     *levels, last = level_lengths(min_words)
-    found, before = docs, None
+    found, before, same = docs, None, Window.partitionBy("hash")
     for length in levels:
-        anchors = _anchors_at(found, length, before, min_words)
-        documents = F.sum(F.coalesce(F.array_size("others"), F.lit(0)) + 1)
-        repeated = (anchors.groupBy("hash").agg(documents.alias("n"), F.min("key").alias("first"))
-                    .where("n > 1").select("hash", "first"))
-        passed = (_each_key(anchors.join(repeated, "hash"))
-                  .groupBy("key").agg(F.collect_set("hash").alias("hashes")))
+        documents = F.sum(F.coalesce(F.array_size("others"), F.lit(0)) + 1).over(same)
+        repeated = _anchors_at(found, length, before, min_words).withColumn("n", documents).where("n > 1")
+        passed = _each_key(repeated).groupBy("key").agg(F.collect_set("hash").alias("hashes"))
         found, before = docs.join(passed, "key", "left"), length
-    windows = _anchors_at(found, last, before, min_words)
-    first = windows.groupBy("hash").agg(F.min("key").alias("first"))
-    later = windows.join(first, "hash").where("key > first or others is not null")
-    return (_each_key(later).where("key > first")
-            .select("key", F.shiftrightunsigned("hash", 16).alias("hash"))
+    windows = _anchors_at(found, last, before, min_words).withColumn("first", F.min("key").over(same))
+    later = _each_key(windows.where("key > first or others is not null"), "first").where("key > first")
+    return (later.select("key", F.shiftrightunsigned("hash", 16).alias("hash"))
             .groupBy("key").agg(F.collect_set("hash").alias("hashes")))
 
 
