@@ -122,12 +122,12 @@ class CrossParser:
         return rates, letters
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(samples))
 
 
-def language_samples(docs: DataFrame, texts_per_language: int = 40, longest: int = 5_000,
+def language_samples(docs: DataFrame, texts_per_language: int = 30, longest: int = 3_000,
                      key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, str]:
     """Text to learn each language from: a bounded sample of whole labelled texts.
 

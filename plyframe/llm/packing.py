@@ -31,7 +31,7 @@ from plyframe.llm.bpe_transducer import byte_symbols
 from plyframe.llm.tables import read_columns, tokenizer_file
 
 #: Words whose ids a task remembers; beyond it, the memory starts afresh.
-_REMEMBERED = 500_000
+_REMEMBERED = 300_000
 
 
 def balanced_windows(sizes: list[int], windows: int) -> np.ndarray:
