@@ -19,8 +19,9 @@ TOP_BRACKET = "2000+"
 
 def time_control_class(raw: Column) -> Column:
     """BULLET, BLITZ, RAPID or OTHER from a clock such as ``300+3``."""
-    base = F.regexp_extract(raw, CLOCK_PATTERN, 1).try_cast("long")
-    inc = F.coalesce(F.regexp_extract(raw, CLOCK_PATTERN, 2).try_cast("long"), F.lit(0))
+    # doubles hold any number of digits, so that an absurd clock is OTHER and not an overflow
+    base = F.regexp_extract(raw, CLOCK_PATTERN, 1).try_cast("double")
+    inc = F.coalesce(F.regexp_extract(raw, CLOCK_PATTERN, 2).try_cast("double"), F.lit(0.0))
     est = base + F.lit(40) * inc
     out = None
     for name, limit in TIME_CONTROL_LIMITS:

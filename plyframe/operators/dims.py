@@ -1,25 +1,15 @@
-"""Small dimension tables: the opening families and the opening catalog."""
+"""Small dimension tables: the opening families listed by each report."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables joined by broadcast must stay under this many rows.
-MAX_DIMENSION_ROWS = 100_000
 
+def listed_families(families: DataFrame, report: str) -> DataFrame:
+    """Family names listed for ``report`` ('popularity' or 'heatmap'), one column ``family``.
 
-def bounded(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast ``df`` after checking it has at most ``max_rows`` rows.
-
-    A larger table is returned as is and joined by shuffle instead.
+    Spark broadcasts the list in joins as long as its files are small.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def listed_families(families: DataFrame, report: str) -> DataFrame:
-    """Family names listed for ``report`` ('popularity' or 'heatmap'), one column ``family``."""
     flag = {"popularity": "popularity_list", "heatmap": "heatmap_list"}[report]
-    return bounded(families.where(F.col(flag)).select("family").distinct())
+    return families.where(F.col(flag)).select("family").distinct()

@@ -82,10 +82,11 @@ def rank_limit(depth: Column, wide: int = 10, narrow: int = 3, wide_depths: int
     return F.when(depth < wide_depths, wide).otherwise(narrow)
 
 
-def top_moves(nodes: DataFrame) -> DataFrame:
+def top_moves(nodes: DataFrame, wide: int = 10, narrow: int = 3) -> DataFrame:
     """Ranked nodes within the per-depth limit, whether or not their ancestors pass."""
     ranked = rank_siblings(nodes)
-    return ranked.where((F.col("rank") <= 10) & (F.col("rank") <= rank_limit(F.col("depth"))))
+    return ranked.where((F.col("rank") <= max(wide, narrow))
+                        & (F.col("rank") <= rank_limit(F.col("depth"), wide, narrow)))
 
 
 def prune(nodes: DataFrame, max_depth: int, min_games: int = 0) -> DataFrame:

@@ -16,9 +16,9 @@ FINISHED = ["1-0", "0-1", "1/2-1/2"]
 TOKEN = r"\{[^}]*\}?|[^\s{]+"
 EVAL_IN_COMMENT = r"\[%eval\s+([^\]]+)\]"
 
-# Private-use characters that mark token kinds when pairing moves with the
-# comments that follow them.
-_SEP, _COMMENT, _SKIP, _MOVE = "\ue000", "\ue001", "\ue002", "\ue003"
+# Characters that mark token kinds when pairing moves with the comments that
+# follow them: white space, which no move holds and comments have replaced.
+_SEP, _COMMENT, _SKIP, _MOVE = "\n", "\r", "\f", "\t"
 
 # Move suffixes, tried in this order at the end of the move, and their labels.
 SUFFIX = r"(\?\?|\?!|\?|!!|!)$"
@@ -131,12 +131,13 @@ def plies(movetext: Column) -> Column:
     """
     tokens = F.regexp_extract_all(movetext, F.lit(TOKEN), 0)
     kinds = F.transform(tokens, lambda t: (
-        F.when(t.startswith("{"), F.concat(F.lit(_COMMENT), t))
+        F.when(t.startswith("{"), F.concat(F.lit(_COMMENT), F.translate(t, "\n\r\f\t", "    ")))
          .when(t.isin(*FINISHED, "*") | t.startswith("$")
                | (t.rlike(r"^[0-9.]+$") & t.contains(".") & t.rlike("[0-9]")), F.lit(_SKIP))
          .otherwise(F.concat(F.lit(_MOVE), t))))
     encoded = F.concat(F.lit(_SEP), F.array_join(kinds, _SEP))
-    pattern = F.lit(rf"{_MOVE}([^{_SEP}]*)((?:{_SEP}(?:{_COMMENT}[^{_SEP}]*|{_SKIP}))*)")
+    # the possessive "*+" repeats in a loop; a plain "*" would recurse once per comment or glyph
+    pattern = F.lit(rf"{_MOVE}([^{_SEP}]*)((?:{_SEP}(?:{_COMMENT}[^{_SEP}]*|{_SKIP}))*+)")
     moves = F.regexp_extract_all(encoded, pattern, 1)
     runs = F.regexp_extract_all(encoded, pattern, 2)
     return F.transform(F.arrays_zip(moves.alias("m"), runs.alias("r")), lambda z: F.struct(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from plyframe.functions.movetext import clean_movetext, movetext_sans, numbered_movetext
 from plyframe.functions.openings import strip_ws
-from plyframe.operators.dims import MAX_DIMENSION_ROWS
+
+# Catalog lines that detection turns into a lookup expression, at most.
+MAX_CATALOG_LINES = 100_000
 
 RATE_OF_SIDE = {"white": "white_rate", "black": "black_rate", "draw": "draw_rate",
                 "both": "draw_rate"}
@@ -82,8 +84,8 @@ def _catalog_texts(catalog: DataFrame) -> list[tuple[str, str, int]]:
     texts = catalog.select(
         "name", "position",
         numbered_movetext(F.split(strip_ws(F.col("line")), " ")).alias("text"))
-    rows = texts.limit(MAX_DIMENSION_ROWS + 1).collect()
-    if len(rows) > MAX_DIMENSION_ROWS:
+    rows = texts.limit(MAX_CATALOG_LINES + 1).collect()
+    if len(rows) > MAX_CATALOG_LINES:
         raise ValueError("opening catalog is too large to match against every game")
     return [(r["text"], r["name"], r["position"]) for r in rows]
 
