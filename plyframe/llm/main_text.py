@@ -108,7 +108,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"host": sample["host"].iloc[:1], "template": [induce_wrapper(trees)]})
 
     order = Window.partitionBy("host").orderBy(F.xxhash64("key"), "key")
-    sample = (pages.where(F.col("host").isNotNull() & (F.length("html") <= _LONGEST))
+    sample = (pages.where(F.col("host").isNotNull() & F.length("html").between(1, _LONGEST))
               .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE))
     return (sample.select("host", "html").mapInPandas(outlines, "host string, tree string")
             .groupBy("host").applyInPandas(induced, "host string, template array<string>")
