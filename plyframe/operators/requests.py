@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.functions.movetext import clean_movetext, movetext_sans, numbered_movetext
 from plyframe.functions.openings import strip_ws
 
-# Catalog lines that detection turns into a lookup expression, at most.
-MAX_CATALOG_LINES = 100_000
-
 RATE_OF_SIDE = {"white": "white_rate", "black": "black_rate", "draw": "draw_rate",
                 "both": "draw_rate"}
 
@@ -79,46 +76,34 @@ def numbered_moves(games: DataFrame) -> DataFrame:
         F.transform("moves", lambda m: m["move"])).alias("movetext"))
 
 
-def _catalog_texts(catalog: DataFrame) -> list[tuple[str, str, int]]:
-    """Catalog lines in numbered form: a fixed, bounded dimension read once."""
-    texts = catalog.select(
-        "name", "position",
-        numbered_movetext(F.split(strip_ws(F.col("line")), " ")).alias("text"))
-    rows = texts.limit(MAX_CATALOG_LINES + 1).collect()
-    if len(rows) > MAX_CATALOG_LINES:
-        raise ValueError("opening catalog is too large to match against every game")
-    return [(r["text"], r["name"], r["position"]) for r in rows]
-
-
-def detected_name(text: Column, catalog: DataFrame) -> Column:
-    """Name of the longest catalog line (numbered form) that ``text`` starts with.
+def with_detected_name(rows: DataFrame, text: str, catalog: DataFrame) -> DataFrame:
+    """Add ``detected``: the name of the longest catalog line that column ``text`` starts with.
 
-    Ties on length go to the smallest catalog position; no match gives null.
-    The catalog becomes one literal lookup map, so matching is a projection
-    with no join or shuffle: for each catalog line length the text's prefix
-    of that length is looked up.
+    Lines are compared in numbered form. Ties on length go to the smallest catalog position;
+    no match gives null. Each text's beginnings, of the lengths that catalog lines have, are
+    looked up in the catalog by an equi-join, and are folded back into one row before any
+    shuffle if Spark can broadcast the catalog.
     """
-    entries = _catalog_texts(catalog)
-    best: dict[str, tuple[int, str]] = {}
-    for line, name, position in entries:
-        if line not in best or position < best[line][0]:
-            best[line] = (position, name)
-    if not best:
-        return F.lit(None).cast("string")
-    lookup = F.create_map(*[x for line, (pos, name) in best.items()
-                            for x in (F.lit(line), F.lit(name))])
-    lengths = sorted({len(t) for t in best}, reverse=True)
-    hits = F.filter(F.transform(F.array(*[F.lit(n) for n in lengths]), lambda n: F.when(
-        F.length(text) >= n, F.try_element_at(lookup, F.substring(text, 1, n)))),
-        lambda x: x.isNotNull())
-    return F.try_element_at(hits, F.lit(1))
+    line = numbered_movetext(F.split(strip_ws(F.col("line")), " "))
+    lines = (catalog.select(line.alias("_line"), "name", "position").where("_line is not null")
+             .groupBy("_line").agg(F.min_by("name", "position").alias("_name")))
+    lengths = lines.agg(F.collect_set(F.length("_line"))).scalar()
+    asked = rows.withColumns({"_row": F.monotonically_increasing_id(), "_lengths": lengths})
+    starts = F.transform(F.filter("_lengths", lambda n: n <= F.length(text)),
+                         lambda n: F.substring(F.col(text), F.lit(1), n))
+    return (asked.select("_row", *rows.columns, F.explode_outer(starts).alias("_line"))
+            .join(lines, "_line", "left")
+            .groupBy("_row", *rows.columns)
+            .agg(F.max_by("_name", F.when(F.col("_name").isNotNull(), F.length("_line"))).alias("detected"))
+            .drop("_row"))
 
 
 def detect_opening(games: DataFrame, catalog: DataFrame) -> DataFrame:
     """Name each game by the longest catalog line its numbered movetext starts with."""
     text = numbered_movetext(F.transform("moves", lambda m: m["move"]))
-    numbered = games.select("game_id", text.alias("_t"))
-    return numbered.select("game_id", detected_name(F.col("_t"), catalog).alias("detected"))
+    longest = catalog.agg(F.max(F.length(numbered_movetext(F.split(strip_ws(F.col("line")), " "))))).scalar()
+    numbered = games.select("game_id", F.substring(text, F.lit(1), longest).alias("_t"))
+    return with_detected_name(numbered, "_t", catalog).select("game_id", "detected")
 
 
 def explorer_name_coverage(tree: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -130,8 +115,9 @@ def explorer_name_coverage(tree: DataFrame, catalog: DataFrame) -> DataFrame:
     trimmed) of the detected opening; ``share = agree / detected``, null when
     nothing is detected. Audits the opening names written in the archives.
     """
-    named = tree.select("time_control", "rating_bracket", "name",
-                        detected_name(numbered_movetext(F.col("path")), catalog).alias("_d"))
+    nodes = tree.select("time_control", "rating_bracket", "name",
+                        numbered_movetext(F.col("path")).alias("_t"))
+    named = with_detected_name(nodes, "_t", catalog).withColumnRenamed("detected", "_d")
     family = strip_ws(F.substring_index(F.col("_d"), ":", 1))
     agg = named.groupBy("time_control", "rating_bracket").agg(
         F.count(F.lit(1)).alias("nodes"),

@@ -1,40 +1,48 @@
 """Ingest: PGN lines to the games table.
 
 Split games, validate them, type their headers, parse and annotate plies,
-score accuracy, keep the selected games and write one partition per archive.
-Everything is per-game column work after the split, so the only shuffles are
-those of the splitter itself.
+score accuracy, keep the selected games and write them by archive. After the
+split everything is per-game column work, with one shuffle that deals the games
+out by archive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyframe.functions.classes import PLAYED_CLASSES, archive_name, time_control_class
 from plyframe.functions.rounding import ratio_half_up_or_zero
 from plyframe.operators import parse as P
 from plyframe.operators.games import classify, score
-from plyframe.operators.scan import pgn_scan
+from plyframe.operators.scan import game_lines, gathered_games, pgn_scan
 from plyframe.schema import INGESTED_GAMES
+from plyframe.sources.games_table import next_game_id, write_games
 
 
-def tagged_games(lines: DataFrame) -> DataFrame:
+def with_reasons(games: DataFrame) -> DataFrame:
     """Scanned games with their tag list, tag map, start time and rejection reason."""
-    games = P.with_tags(pgn_scan(lines))
-    return (games.withColumn("played_at", P.played_at())
-                 .withColumn("reason", P.invalid_reason()))
+    return (P.with_tags(games).withColumn("played_at", P.played_at())
+             .withColumn("reason", P.invalid_reason()))
+
 
+def tagged_games(lines: DataFrame) -> DataFrame:
+    """All games of a line table, numbered within their file, with tags and rejection reason."""
+    return with_reasons(pgn_scan(lines))
 
-def parsed_games(lines: DataFrame) -> DataFrame:
+
+def parsed(tagged: DataFrame, *keys: str) -> DataFrame:
     """Every valid game with typed headers, annotated plies, accuracy and PGN text."""
-    valid = tagged_games(lines).where(F.col("reason").isNull())
-    typed = valid.select(
-        "source_file", "game_no", *P.header_columns(),
+    typed = tagged.where(F.col("reason").isNull()).select(
+        "source_file", *keys, *P.header_columns(),
         P.annotated_moves(P.plies(F.col("movetext"))).alias("moves"),
         P.pgn_text(F.col("tag_list"), F.col("movetext_raw")).alias("pgn_source"))
-    return score(classify(typed)).withColumn("source", archive_name(F.col("source_file")))
+    return score(classify(typed)).withColumn("source", source_name(F.col("source_file")))
+
+
+def source_name(file: Column) -> Column:
+    """Archive name of a file given by name or path."""
+    return archive_name(F.regexp_extract(file, r"([^/]*)$", 1))
 
 
 def selected(games: DataFrame, eval_only: bool = True, tc_only: bool = True) -> DataFrame:
@@ -57,10 +65,18 @@ def with_game_ids(games: DataFrame, id_base: int = 0) -> DataFrame:
     return games.withColumn("game_id", F.lit(id_base) + F.monotonically_increasing_id())
 
 
-def ingest_frame(lines: DataFrame, id_base: int = 0, eval_only: bool = True,
+def ingest_games(games: DataFrame, id_base: int = 0, eval_only: bool = True,
                  tc_only: bool = True) -> DataFrame:
-    """Kept games in the games-table layout, ready to be written."""
-    numbered = with_game_ids(parsed_games(lines), id_base)
+    """Kept games, of those the splitter gathered, in the games-table layout.
+
+    Games whose text holds no evaluation are dropped before anything is parsed. What is left
+    is dealt out by archive, large archives to several tasks, so that each archive is written
+    as few files. Ids come after that last shuffle, so a repeated task gives the same ids.
+    """
+    if eval_only:
+        games = games.where(F.col("movetext").contains("[%eval"))
+    dealt = games.hint("rebalance", "source_file")
+    numbered = with_game_ids(parsed(with_reasons(dealt)), id_base)
     kept = selected(numbered, eval_only, tc_only)
     return kept.withColumn("ingested_at", F.current_timestamp()).select(
         *[f.name for f in INGESTED_GAMES.fields])
@@ -85,7 +101,7 @@ def select_games(lines: DataFrame) -> DataFrame:
     settings = F.array(*[F.struct(F.lit(e).alias("eval_only"), F.lit(t).alias("tc_only"))
                          for e in (True, False) for t in (True, False)])
     played = F.col("time_control").isin(*PLAYED_CLASSES)
-    return (parsed_games(lines)
+    return (parsed(tagged_games(lines), "game_no")
             .select("source_file", "game_no", "has_eval", "time_control", F.inline(settings))
             .withColumn("kept", (~F.col("eval_only") | F.col("has_eval"))
                         & (~F.col("tc_only") | played))
@@ -99,45 +115,12 @@ def invalid_games(lines: DataFrame) -> DataFrame:
             .select("source_file", "game_no", P.tag("Site").alias("site"), "reason"))
 
 
-def write_games(spark: SparkSession, games: DataFrame, table: str,
-                sources: list[str]) -> list[str]:
-    """Replace the partitions of ``sources`` in the games table at ``table``.
+def ingest_lines(spark: SparkSession, lines: DataFrame, table: str) -> None:
+    """Ingest a line table into the games table at ``table``.
 
-    Partitions with new rows are replaced in one dynamic-overwrite commit;
-    partitions of ``sources`` left without rows are overwritten by an empty
-    file, so a re-ingest that keeps nothing still replaces the old rows. Other
-    partitions are untouched. The sources that received rows are observed
-    during the write itself, so the games are computed once. Running the same
-    ingest again gives the same table, so a stopped run is simply restarted.
-    Returns the sources written without rows.
+    Each archive in ``lines`` replaces its earlier games, also when none of the new ones is
+    kept; other archives stay. New ids are above all ids the table has held. Readers see the
+    ingest as a whole or not at all, so a stopped run is simply started again.
     """
-    seen = Observation("written_sources")
-    observed = games.observe(seen, F.collect_set("source").alias("sources"))
-    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .option("compression", "zstd").partitionBy("source").parquet(table))
-    written = set(seen.get.get("sources") or [])
-    empty = sorted(set(sources) - written)
-    columns = [f for f in INGESTED_GAMES.fields if f.name != "source"]
-    blank = spark.createDataFrame([], StructType(columns))
-    for name in empty:
-        blank.write.mode("overwrite").option("compression", "zstd").parquet(
-            f"{table.rstrip('/')}/source={name}")
-    return empty
-
-
-def archive_sources(lines: DataFrame) -> list[str]:
-    """Archive names present in a line table (one per file, a small list)."""
-    return sorted(r["s"] for r in
-                  lines.select(archive_name(F.col("source_file")).alias("s")).distinct().collect())
-
-
-def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, id_base: int = 0) -> list[str]:
-    """Ingest a line table into the games table at ``table``; returns the sources written."""
-    sources = archive_sources(lines)
-    write_games(spark, ingest_frame(lines, id_base), table, sources)
-    return sources
-
-
-def read_games(spark: SparkSession, table: str) -> DataFrame:
-    """Read the games table written by the ingest."""
-    return spark.read.schema(INGESTED_GAMES).parquet(table)
+    games = ingest_games(gathered_games(game_lines(lines)), next_game_id(spark, table))
+    write_games(spark, games, table, lines.select(source_name(F.col("source_file")).alias("source")))

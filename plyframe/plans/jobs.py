@@ -12,7 +12,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyframe.functions.classes import archive_name
 from plyframe.operators import explorer as X
 from plyframe.operators import games as G
 from plyframe.operators import heatmap as H
@@ -25,9 +24,9 @@ from plyframe.operators.scan import pgn_scan as scan_lines
 from plyframe.plans import ingest as I
 from plyframe.plans.archives import ingest_archive_files as ingest_uploads
 from plyframe.plans import reports as R
-from plyframe.plans.refresh import refresh_games
 from plyframe.sources.archives import audit_archives
-from plyframe.session import checkpoint_dir, spread
+from plyframe.session import checkpoint_dir
+from plyframe.sources.games_table import read_games, write_games
 from plyframe.sources.pgn_text import lines_from_table
 from plyframe.sources.tables import read_table
 
@@ -38,11 +37,6 @@ def _games(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stored_games")
 
 
-def _games_spread(spark: SparkSession, base: str) -> DataFrame:
-    """The games scan for CPU-heavy per-game jobs (accuracy, prefixes), spread over the cores."""
-    return spread(read_table(spark, base, "stored_games"))
-
-
 def _families(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "opening_families")
 
@@ -71,15 +65,15 @@ def opening_labels(spark, base):
 
 
 def eval_swings(spark, base):
-    return G.eval_swings(_games_spread(spark, base))
+    return G.eval_swings(_games(spark, base))
 
 
 def running_accuracy(spark, base):
-    return G.running_accuracy(_games_spread(spark, base))
+    return G.running_accuracy(_games(spark, base))
 
 
 def game_accuracy(spark, base):
-    return G.game_accuracy(_games_spread(spark, base))
+    return G.game_accuracy(_games(spark, base))
 
 
 def numbered_movetext(spark, base):
@@ -91,7 +85,7 @@ def detect_opening(spark, base):
 
 
 def games_encode(spark, base):
-    return L.games_encode(_games_spread(spark, base))
+    return L.games_encode(_games(spark, base))
 
 
 def late_games(spark, base):
@@ -118,7 +112,7 @@ def source_label(spark, base):
 
 
 def accuracy_by_rating(spark, base):
-    return S.accuracy_by_rating(_games_spread(spark, base))
+    return S.accuracy_by_rating(_games(spark, base))
 
 
 def blunder_rates(spark, base):
@@ -126,7 +120,7 @@ def blunder_rates(spark, base):
 
 
 def accuracy_quantiles(spark, base):
-    return S.accuracy_quantiles(_games_spread(spark, base))
+    return S.accuracy_quantiles(_games(spark, base))
 
 
 def distinct_sites_approx(spark, base):
@@ -134,15 +128,15 @@ def distinct_sites_approx(spark, base):
 
 
 def eval_coverage(spark, base):
-    return S.eval_coverage(_games_spread(spark, base))
+    return S.eval_coverage(_games(spark, base))
 
 
 def family_accuracy(spark, base):
-    return S.family_accuracy(_games_spread(spark, base), _families(spark, base))
+    return S.family_accuracy(_games(spark, base), _families(spark, base))
 
 
 def eval_depth_profile(spark, base):
-    return S.eval_depth_profile(_games_spread(spark, base))
+    return S.eval_depth_profile(_games(spark, base))
 
 
 def rating_gap_outcomes(spark, base):
@@ -189,27 +183,27 @@ def opening_trends(spark, base):
 # --- heatmap -------------------------------------------------------------------------
 
 def player_samples(spark, base):
-    return H.player_samples(_games_spread(spark, base))
+    return H.player_samples(_games(spark, base))
 
 
 def phase_accuracy(spark, base):
-    return H.phase_accuracy(_games_spread(spark, base))
+    return H.phase_accuracy(_games(spark, base))
 
 
 def accuracy_by_phase_family(spark, base):
-    return H.accuracy_by_phase_family(_games_spread(spark, base), _families(spark, base))
+    return H.accuracy_by_phase_family(_games(spark, base), _families(spark, base))
 
 
 def heatmap_cells(spark, base):
-    return H.heatmap_cells(_games_spread(spark, base), _families(spark, base))
+    return H.heatmap_cells(_games(spark, base), _families(spark, base))
 
 
 def accuracy_heatmap(spark, base):
-    return H.accuracy_heatmap(_games_spread(spark, base), _families(spark, base))
+    return H.accuracy_heatmap(_games(spark, base), _families(spark, base))
 
 
 def accuracy_heatmap_unlisted(spark, base):
-    return H.accuracy_heatmap(_games_spread(spark, base), _families(spark, base),
+    return H.accuracy_heatmap(_games(spark, base), _families(spark, base),
                               group_unlisted=False, include_unknown=True)
 
 
@@ -224,22 +218,22 @@ def heatmap_slices(spark, base):
 # --- explorer ------------------------------------------------------------------------
 
 def next_move_stats(spark, base):
-    return X.line_stats(_games_spread(spark, base)).select(
+    return X.line_stats(_games(spark, base)).select(
         "time_control", "rating_bracket", "path", "depth", "move", "count", "white_rate",
         "draw_rate", "black_rate")
 
 
 def top_moves(spark, base):
-    return X.top_moves(X.line_stats(_games_spread(spark, base))).select(
+    return X.top_moves(X.line_stats(_games(spark, base))).select(
         "time_control", "rating_bracket", "path", "depth", "count", "rank")
 
 
 def opening_explorer(spark, base):
-    return X.opening_explorer(_games_spread(spark, base))
+    return X.opening_explorer(_games(spark, base))
 
 
 def opening_tree(spark, base):
-    return X.opening_tree(_games_spread(spark, base))
+    return X.opening_tree(_games(spark, base))
 
 
 def tree_weights(spark, base):
@@ -345,7 +339,7 @@ def ingest_games(spark, base):
     """Ingest the archive lines into a new games table and read it back."""
     table = scratch_folder(spark, "games")
     I.ingest_lines(spark, _lines(spark, base), table)
-    return I.read_games(spark, table).select(*INGEST_COLUMNS)
+    return read_games(spark, table).select(*INGEST_COLUMNS)
 
 
 REFRESH_COLUMNS = ["game_id", "source", "site", "utc_date", "time_control_raw", "white_elo",
@@ -355,9 +349,10 @@ REFRESH_COLUMNS = ["game_id", "source", "site", "utc_date", "time_control_raw",
 def games_refresh(spark, base):
     """Write the stored games as a table, then re-ingest the archive lines into it."""
     table = scratch_folder(spark, "refresh")
-    I.write_games(spark, _games(spark, base), table, sources=[])
-    refresh_games(spark, table, _lines(spark, base))
-    return I.read_games(spark, table).select(*REFRESH_COLUMNS)
+    stored = _games(spark, base)
+    write_games(spark, stored, table, stored.select("source"))
+    I.ingest_lines(spark, _lines(spark, base), table)
+    return read_games(spark, table).select(*REFRESH_COLUMNS)
 
 
 # --- uploaded archive files ----------------------------------------------------------
@@ -373,25 +368,22 @@ ARCHIVE_COLUMNS = ["path", "source", "site", "utc_date", "time_control", "white_
 
 def ingest_archive_files(spark, base):
     """Audit the uploaded files, ingest the accepted ones into a new table, read it back."""
-    files = read_table(spark, base, "archive_files")
-    sums = read_table(spark, base, "checksum_lines")
     table = scratch_folder(spark, "uploads")
-    ingest_uploads(spark, files, sums, table)
-    paths = files.select("path", archive_name(F.regexp_extract("path", r"([^/]*)$", 1))
-                         .alias("source"))
-    return I.read_games(spark, table).join(paths, "source").select(*ARCHIVE_COLUMNS)
+    ingest_uploads(spark, read_table(spark, base, "archive_files"),
+                   read_table(spark, base, "checksum_lines"), table)
+    return read_games(spark, table).withColumnRenamed("source_file", "path").select(*ARCHIVE_COLUMNS)
 
 
 # --- report documents ----------------------------------------------------------------
 
 def report_documents(spark, base):
     """Nested per-bucket payloads of the popularity, heatmap and explorer reports."""
-    return R.report_documents(_games_spread(spark, base), _families(spark, base))
+    return R.report_documents(_games(spark, base), _families(spark, base))
 
 
 def run_reports(spark, base):
     """Run the three reports by name, export them, and read the exported records back."""
-    folders = R.run_reports(spark, _games_spread(spark, base), _families(spark, base),
+    folders = R.run_reports(spark, _games(spark, base), _families(spark, base),
                             ["popularity", "heatmap", "explorer"],
                             scratch_folder(spark, "reports"))
     return R.read_reports(spark, folders)

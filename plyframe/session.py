@@ -60,22 +60,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a table scan over the cluster's cores when it has fewer partitions.
-
-    Per-game work such as scoring accuracy is CPU-bound. A scan of a few large
-    Parquet row groups would run it in a handful of tasks; a round-robin
-    repartition puts every core to work. A scan that already has at least as
-    many partitions as cores (any large table) is returned unchanged, so at
-    scale this adds no shuffle. Call it on a scan only: on a plan with
-    shuffles, asking for the partition count runs those shuffles early.
-    """
-    df = scan
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -23,7 +23,10 @@ from plyframe.operators.scan import pgn_scan
 from plyframe.plans import ingest as I
 from plyframe.plans import reports as R
 from plyframe.schema import PGN_LINES, STORED_GAMES
+from plyframe.plans.archives import ingest_archive_files
 from plyframe.sources.archives import audit_archives
+from plyframe.sources.games_table import read_games, write_games
+from plyframe.streaming import ingest_stream
 
 MOVES_TYPE = "array<struct<move:string,eval:double,tag:string,label:string>>"
 
@@ -221,13 +224,63 @@ def test_ingest_replaces_partitions(spark, tmp_path):
             "{ [%eval 0.1] } 1-0", ""]
     I.ingest_lines(spark, _lines(spark, {"games_2024-03.pgn.zst": good,
                                          "games_2024-04.pgn.zst": good}), table)
-    assert I.read_games(spark, table).groupBy("source").count().count() == 2
+    assert read_games(spark, table).groupBy("source").count().count() == 2
     no_evals = [line.replace("[%eval", "[%clk") for line in good]
     I.ingest_lines(spark, _lines(spark, {"games_2024-03.pgn.zst": no_evals}), table)
-    left = {r.source: r["count"] for r in I.read_games(spark, table).groupBy("source").count().collect()}
+    left = {r.source: r["count"] for r in read_games(spark, table).groupBy("source").count().collect()}
     assert left == {"games_2024-04": 1}
 
 
+def _game(site):
+    return [f'[Site "{site}"]', '[UTCDate "2024.03.01"]', '[Result "1-0"]', '[TimeControl "60+0"]', "",
+            "1. e4 { [%eval 0.1] } e5 { [%eval 0.2] } 1-0", ""]
+
+
+def test_missing_games_table_is_empty(spark, tmp_path):
+    assert read_games(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_ingest_that_keeps_nothing_clears_odd_archive_names(spark, tmp_path):
+    table = str(tmp_path / "games")
+    I.ingest_lines(spark, _lines(spark, {"a:b.pgn": _game("g1")}), table)
+    assert read_games(spark, table).count() == 1
+    I.ingest_lines(spark, _lines(spark, {"a:b.pgn": ["[Site", ""]}), table)
+    assert read_games(spark, table).count() == 0
+
+
+def test_stopped_ingest_leaves_the_table_as_it_was(spark, tmp_path):
+    table = str(tmp_path / "games")
+    I.ingest_lines(spark, _lines(spark, {"a.pgn": _game("g1")}), table)
+    stored = read_games(spark, table).withColumn("site", F.lit("new"))
+    broken = stored.select("source").withColumn("source", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        write_games(spark, stored, table, broken)
+    assert [r.site for r in read_games(spark, table).collect()] == ["g1"]
+
+
+def test_uploads_of_one_name_keep_their_own_games(spark, tmp_path):
+    files = spark.createDataFrame([(f"{d}/a.pgn", bytearray("\n".join(_game(d)).encode())) for d in ("x", "y")],
+                                  "path string, content binary")
+    sums = spark.createDataFrame([], "manifest string, line_no long, line string")
+    table = str(tmp_path / "games")
+    assert ingest_archive_files(spark, files, sums, table).count() == 0
+    got = {(r.source_file, r.site, r.source, len(r.moves)) for r in read_games(spark, table).collect()}
+    assert got == {("x/a.pgn", "x", "a", 2), ("y/a.pgn", "y", "a", 2)}
+
+
+def test_stream_cuts_no_game_at_batch_borders(spark, tmp_path):
+    lines = _lines(spark, {"a.pgn": _game("g1") + _game("g2") + _game("g3")[:-1]})
+    landing, table, state = (str(tmp_path / n) for n in ("landing", "games", "state"))
+    for low, high in ((1, 10), (11, 16), (17, 99)):  # borders inside the second and third game
+        lines.where(F.col("line_id").between(low, high)).coalesce(1).write.mode("append").parquet(landing)
+        ingest_stream.start(spark, landing, table, state).awaitTermination()
+    ingest_stream.finish(spark, table, state)
+    ingest_stream.finish(spark, table, state)
+    got = read_games(spark, table).select("site", F.size("moves").alias("n"), "game_id").collect()
+    assert sorted((r.site, r.n) for r in got) == [("g1", 2), ("g2", 2), ("g3", 2)]
+    assert len({r.game_id for r in got}) == 3
+
+
 def test_unknown_names_fail(spark, tmp_path):
     games = spark.createDataFrame([], STORED_GAMES)
     with pytest.raises(KeyError):
@@ -358,5 +411,5 @@ def test_upload_ingest_decodes_like_python(spark, sf001, tmp_path):
             rows.append((line_id, name, i + 1, line.removesuffix("\r")))
     want = I.ingest_frame(spark.createDataFrame(rows, PGN_LINES).select(
         "source_file", "line_no", "line_id", "text")).select("site", "utc_date", "moves")
-    got = I.read_games(spark, str(tmp_path / "t")).select("site", "utc_date", "moves")
+    got = read_games(spark, str(tmp_path / "t")).select("site", "utc_date", "moves")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
