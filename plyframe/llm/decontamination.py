@@ -101,16 +101,21 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     index = written(positional_index(rows, terms))
     found = (phrase_candidates(index, terms).join(windows.withColumnRenamed("words", "phrase"), "id")
              .groupBy("key").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("_candidates")))
-    held = F.filter("_candidates", lambda c: F.slice("words", c["start"] + 1, F.size(c["phrase"])) == c["phrase"])
-    covered = F.transform("_held", lambda c: F.sequence(c["start"], c["start"] + F.size(c["phrase"]) - 1))
+
+    def held(words: Column) -> Column:
+        return F.filter("_candidates", lambda c: F.slice(words, c["start"] + 1, F.size(c["phrase"])) == c["phrase"])
+
+    # An array of one element binds the words to a variable, so a text is split once, not once per candidate.
+    checked = F.transform(F.array(words_of(text)), lambda w: F.struct(w.alias("words"), held(w).alias("held")))[0]
+    covered = F.transform("_checked.held", lambda c: F.sequence(c["start"], c["start"] + F.size(c["phrase"]) - 1))
     empty = F.array().cast("array<int>")
     return (docs.withColumn("_key", F.col(key))
             .join(found.withColumnRenamed("key", "_found"), F.col("_key").eqNullSafe(F.col("_found")), "left")
-            .withColumn("words", words_of(text)).withColumn("_held", held)
+            .withColumn("_checked", checked).withColumn("words", F.col("_checked.words"))
             .withColumn("hits", F.coalesce(F.array_distinct(F.flatten(covered)), empty))
-            .withColumn("items", F.coalesce(F.array_distinct(F.flatten("_held.items")),
+            .withColumn("items", F.coalesce(F.array_distinct(F.flatten("_checked.held.items")),
                                             F.array().cast("array<string>")))
-            .drop("_key", "_found", "_held", "_candidates"))
+            .drop("_key", "_found", "_checked", "_candidates"))
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
