@@ -6,7 +6,7 @@ same columns; the last returns the pieces of the packed windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyframe.llm.decontamination import contaminated_words
@@ -21,11 +21,23 @@ from plyframe.sources.tables import read_table
 FOREIGN = 0.8
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with all other columns in ``document``, where no operator's own columns meet them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
+                       .alias("document"))
+
+
+def _restored(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, ``changed`` ones with their new values."""
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text")} | changed
+    return found.select(*[own.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those that no known language explains."""
-    found = identify_language(docs, language_samples(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_rate") < FOREIGN)
-                       ).select(*docs.columns)
+    found = identify_language(_set_aside(docs), language_samples(docs))
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_rate") < FOREIGN)
+    return _restored(found.where(known), docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +48,14 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that an earlier document holds; documents of nothing else go."""
-    found = without_repeats(docs).where("n_removed = 0 or kept <> ''")
-    return found.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
-                             ).select(*docs.columns)
+    found = without_repeats(_set_aside(docs)).where("n_removed = 0 or kept <> ''")
+    return _restored(found, docs, text=F.col("kept"), n_chars=F.length("kept").cast("long"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = read_columns(spark, sf_dir, "benchmark", "item_id", "text")
-    return contaminated_words(docs, benchmark).where(F.size("hits") == 0).select(*docs.columns)
+    return _restored(contaminated_words(_set_aside(docs), benchmark).where(F.size("hits") == 0), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
