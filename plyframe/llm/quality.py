@@ -68,7 +68,8 @@ class BradleyTerry:
 def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = 60_000, decay: float = 1e-4,
                     steps: int = 30) -> BradleyTerry:
     """Fit on ``pairs`` random pairs of a good and a bad document, by Newton steps."""
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-6
+    seen = features if len(features) else np.zeros((1, features.shape[1]))
+    centre, spread = seen.mean(axis=0), seen.std(axis=0) + 1e-6
     x = ((features - centre) / spread).clip(-8, 8)
     rng = np.random.default_rng(7)
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
