@@ -5,7 +5,7 @@ contributes one row per prefix of its moves up to ``max_depth``, and a single
 aggregation (partial on the map side, so the hot root moves never pile up in
 one task) gives every node's count and outcomes. Siblings are ranked by
 count; a node is kept when it and all its ancestors pass the rank limit,
-which is checked level by level against the kept parents.
+which one join checks for all depths.
 """
 
 from __future__ import annotations
@@ -89,33 +89,34 @@ def top_moves(nodes: DataFrame, wide: int = 10, narrow: int = 3) -> DataFrame:
                         & (F.col("rank") <= rank_limit(F.col("depth"), wide, narrow)))
 
 
-def prune(nodes: DataFrame, max_depth: int, min_games: int = 0) -> DataFrame:
-    """Keep ranked nodes that pass and whose ancestors all pass.
+def with_kept_ancestors(nodes: DataFrame, keys: list[str]) -> DataFrame:
+    """Nodes all of whose ancestors are in ``nodes`` too, whatever the depth of the tree.
 
-    The passing nodes are checkpointed once, then each level is semi-joined to
-    the kept level above it; the kept levels are bounded by the rank limits.
+    ``keys`` tell trees apart. Each node looks its ancestors up in one join, and stays if
+    it found as many as its path is long.
     """
+    held = nodes.select(*keys, F.col("path").alias("_ancestor"))
+    found = (nodes.where(F.size("path") > 1)
+             .select(*keys, "path", F.explode(F.transform(
+                 F.sequence(F.lit(1), F.size("path") - 1), lambda k: F.slice("path", 1, k))).alias("_ancestor"))
+             .join(held, [*keys, "_ancestor"], "left_semi")
+             .groupBy(*keys, "path").agg(F.count(F.lit(1)).alias("_found"))
+             .where(F.col("_found") == F.size("path") - 1))
+    first = nodes.where(F.size("path") == 1)
+    return first.unionByName(nodes.where(F.size("path") > 1).join(found, [*keys, "path"], "left_semi")
+                             .select(*nodes.columns))
+
+
+def prune(nodes: DataFrame, min_games: int = 0) -> DataFrame:
+    """Keep ranked nodes that pass and whose ancestors all pass."""
     passing = top_moves(nodes).where(F.col("count") >= min_games)
-    passing = cut_lineage(passing)
-    kept = passing.where(F.col("depth") == 0)
-    levels = [kept]
-    for d in range(1, max_depth):
-        parents = kept.select(*BUCKET, F.col("path").alias("_parent"))
-        level = (passing.where(F.col("depth") == d)
-                 .withColumn("_parent", F.slice("path", 1, d))
-                 .join(parents, [*BUCKET, "_parent"], "left_semi").drop("_parent"))
-        levels.append(level)
-        kept = level
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out
+    return with_kept_ancestors(cut_lineage(passing), BUCKET)
 
 
 def opening_explorer(games: DataFrame, max_depth: int = 8, min_games: int = 0) -> DataFrame:
     """The explorer report: kept nodes with outcomes, rank, family name and variant."""
     nodes = line_stats(games, max_depth, with_names=True)
-    return prune(nodes, max_depth, min_games).select(
+    return prune(nodes, min_games).select(
         *NODE, "depth", "move", "count", "white_rate", "draw_rate", "black_rate", "rank",
         "name", "variant")
 
@@ -123,7 +124,7 @@ def opening_explorer(games: DataFrame, max_depth: int = 8, min_games: int = 0) -
 def opening_tree(games: DataFrame, max_depth: int = 12, min_games: int = 20) -> DataFrame:
     """A deeper tree: up to ``max_depth`` moves, nodes of at least ``min_games`` games."""
     nodes = line_stats(games, max_depth)
-    return prune(nodes, max_depth, min_games).select(
+    return prune(nodes, min_games).select(
         *NODE, "depth", "move", "count", "white_rate", "draw_rate", "black_rate", "rank")
 
 
@@ -174,3 +175,33 @@ def opening_subtree(tree: DataFrame, catalog: DataFrame) -> DataFrame:
     out = focus.withColumn("first", F.element_at("tokens", 1)).join(firsts, [*BUCKET, "first"])
     return out.select("name", *BUCKET, "focus_path", "focus_depth", "subtree_nodes",
                       (F.col("focus_path") == F.col("tokens")).alias("matched_all"))
+
+
+def opening_repertoire(games: DataFrame, max_depth: int = 8, min_games: int = 15) -> DataFrame:
+    """One recommended move wherever the player is to move, and the replies to expect.
+
+    A line counts with ``min_games`` games or more. Where the side is to move, the move with the
+    best score is recommended (ties: more games, then the smaller move); every reply is kept.
+    """
+    g = explorer_games(games).select(*BUCKET, "result_value", "moves")
+    outcomes = [F.count(F.lit(1)).alias("count"), F.sum("result_value").alias("_balance")]
+    lines = (g.select(*BUCKET, "result_value", F.explode(_prefixes(F.col("moves"), max_depth)).alias("path"))
+             .groupBy(*NODE).agg(*outcomes).where(F.col("count") >= min_games))
+    lines = cut_lineage(lines)
+    roots = g.groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("_games")).withColumn(
+        "_parent", F.array().cast("array<string>"))
+    parents = roots.unionByName(lines.select(*BUCKET, F.col("count").alias("_games"),
+                                             F.col("path").alias("_parent")))
+    parent = F.slice("path", 1, F.size("path") - 1)
+    white_moved = F.size("path") % 2 == 1
+    sides = F.array(F.struct(F.lit("white").alias("side"), white_moved.alias("own"), F.lit(1).alias("_sign")),
+                    F.struct(F.lit("black").alias("side"), (~white_moved).alias("own"), F.lit(-1).alias("_sign")))
+    choices = (lines.withColumn("_parent", parent).join(parents, [*BUCKET, "_parent"])
+               .select("*", F.inline(sides))
+               .withColumn("share", F.col("count") / F.col("_games"))
+               .withColumn("score", (F.col("count") + F.col("_sign") * F.col("_balance")) / (F.col("count") * 2)))
+    best = Window.partitionBy(*BUCKET, "side", "_parent").orderBy(
+        F.col("score").desc(), F.col("count").desc(), F.element_at("path", -1))
+    offered = choices.withColumn("_rank", F.row_number().over(best)).where(~F.col("own") | (F.col("_rank") == 1))
+    columns = [*BUCKET, "side", "path", "own", "count", "share", "score"]
+    return with_kept_ancestors(cut_lineage(offered.select(*columns)), [*BUCKET, "side"])

@@ -292,3 +292,30 @@ SELECT time_control, rating_bracket, count(*) AS nodes, count(d) AS detected,
     AND name = regexp_replace(split_part(d, ':', 1), '^\\s+|\\s+$', '', 'g')) / count(d)
   END AS share
 FROM detected GROUP BY ALL"""
+
+OPENING_REPERTOIRE = f"""
+WITH RECURSIVE {_nodes(8)},
+totals AS (SELECT time_control, rating_bracket, count(*) AS games FROM xgames GROUP BY ALL),
+lines AS (
+  SELECT time_control, rating_bracket, path, count(*) AS count, avg((result_value + 1) / 2) AS white_score
+  FROM prefixes GROUP BY ALL HAVING count(*) >= 15
+),
+sided AS (
+  SELECT l.*, side, (len(path) % 2 = 1) = (side = 'white') AS own, path[1:len(path) - 1] AS parent,
+    CASE side WHEN 'white' THEN white_score ELSE 1 - white_score END AS score
+  FROM lines l, (VALUES ('white'), ('black')) s(side)
+),
+offered AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY time_control, rating_bracket, side, parent
+      ORDER BY round(score, 12) DESC, count DESC, path[len(path)]) AS n FROM sided)
+  WHERE n = 1 OR NOT own
+),
+walk AS (
+  SELECT o.*, o.count / t.games AS share FROM offered o JOIN totals t USING (time_control, rating_bracket)
+  WHERE len(path) = 1
+  UNION ALL
+  SELECT o.*, o.count / w.count FROM offered o JOIN walk w ON o.time_control = w.time_control
+    AND o.rating_bracket = w.rating_bracket AND o.side = w.side AND o.parent = w.path
+)
+SELECT time_control, rating_bracket, side, path, own, count, share, score FROM walk"""

@@ -152,3 +152,21 @@ SELECT family, lower(time_control) AS time_control, bracket AS rating_bracket,
 FROM binned
 WHERE family IN (SELECT family FROM opening_families WHERE heatmap_list)
 GROUP BY ALL"""
+
+OPENING_COMEBACKS = f"""
+WITH {_SAMPLES},
+ends AS (
+  SELECT game_id, side, ply, eval * CASE side WHEN 'white' THEN 1 ELSE -1 END AS standing
+  FROM (SELECT *, row_number() OVER (PARTITION BY game_id, side ORDER BY ply) AS n FROM swings) WHERE n = 12
+),
+followed AS (
+  SELECT lower(p.time_control) AS time_control, p.bracket AS rating_bracket, p.score,
+    CAST(greatest(-5, least(4, floor(e.standing))) AS INTEGER) AS band,
+    EXISTS (SELECT 1 FROM plies l WHERE l.game_id = p.game_id AND l.ply > e.ply
+            AND l.ev * CASE p.side WHEN 'white' THEN 1 ELSE -1 END >= 0) AS level
+  FROM phased p JOIN ends e ON e.game_id = p.game_id AND e.side = p.side
+)
+SELECT time_control, rating_bracket, band, count(*) AS samples, count(*) FILTER (WHERE score = 1) AS wins,
+  count(*) FILTER (WHERE score = 0.5) AS draws, count(*) FILTER (WHERE score = 0) AS losses,
+  count(*) FILTER (WHERE level) AS levelled, avg(score) AS score
+FROM followed GROUP BY ALL"""

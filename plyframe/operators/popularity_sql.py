@@ -137,3 +137,45 @@ per AS (
 SELECT month, family, games, CAST(month_games AS BIGINT) AS month_games,
   games / month_games AS share
 FROM per WHERE family IN (SELECT family FROM opening_families WHERE popularity_list)"""
+
+POPULARITY_BY_MONTH = f"""
+WITH {CLASSED}, {LABELLED},
+games AS (
+  SELECT replace(substr(b.utc_date, 1, 7), '.', '-') AS month, lower(b.time_control) AS time_control,
+    b.bracket AS rating_bracket, l.family_popularity AS name, l.color, b.result_value
+  FROM bracketed b JOIN labels l USING (game_id)
+  WHERE b.time_control IN ('BULLET', 'BLITZ', 'RAPID')
+),
+totals AS (SELECT month, time_control, rating_bracket, count(*) AS total FROM games GROUP BY ALL),
+counts AS (
+  SELECT month, time_control, rating_bracket, name, color, count(*) AS n,
+    count(*) FILTER (WHERE result_value = 1) AS w, count(*) FILTER (WHERE result_value = 0) AS d,
+    count(*) FILTER (WHERE result_value = -1) AS b
+  FROM games WHERE name IN (SELECT family FROM opening_families WHERE popularity_list) GROUP BY ALL
+),
+shaped AS (
+  SELECT c.month, c.time_control, c.rating_bracket, name, color, n AS count,
+    ((2 * n * 10000 + total) // (2 * total)) / 10000 AS popularity,
+    ((2 * w * 10000 + n) // (2 * n)) / 10000 AS white_rate,
+    ((2 * d * 10000 + n) // (2 * n)) / 10000 AS draw_rate,
+    ((2 * b * 10000 + n) // (2 * n)) / 10000 AS black_rate
+  FROM counts c JOIN totals t ON c.month IS NOT DISTINCT FROM t.month
+    AND c.time_control = t.time_control AND c.rating_bracket = t.rating_bracket
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY month, time_control, rating_bracket
+  ORDER BY popularity DESC, name, color) AS INTEGER) AS rank
+FROM shaped"""
+
+OPENING_IMPACT = f"""
+WITH {CLASSED}, {LABELLED},
+games AS (
+  SELECT lower(b.time_control) AS time_control, b.bracket AS rating_bracket, l.family_popularity AS name,
+    (b.result_value + 1) / 2 AS score, 1 / (1 + pow(10, (b.black_elo - b.white_elo) / 400)) AS expected
+  FROM bracketed b JOIN labels l USING (game_id)
+  WHERE b.time_control IN ('BULLET', 'BLITZ', 'RAPID') AND b.white_elo IS NOT NULL AND b.black_elo IS NOT NULL
+    AND l.family_popularity IN (SELECT family FROM opening_families WHERE popularity_list)
+)
+SELECT time_control, rating_bracket, name, count(*) AS games, avg(score) AS white_score,
+  avg(expected) AS expected_score, avg(score - expected) AS impact,
+  stddev_samp(score - expected) / sqrt(count(*)) AS impact_error
+FROM games GROUP BY ALL"""

@@ -171,3 +171,14 @@ def eval_depth_profile(games: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("games"),
         F.count_if(finite(F.col("m.eval")).isNotNull()).cast("long").alias("evaluated"))
     return agg.withColumn("share", F.col("evaluated") / F.col("games"))
+
+
+def unique_games(games: DataFrame) -> DataFrame:
+    """Every game once: of the rows with one ``site``, the one ingested last (ties: smallest id).
+
+    Rows without a site can't be told apart and all stay. Copies are reduced before the shuffle,
+    so a game stored very often is no burden to one task.
+    """
+    latest = F.max_by(F.struct(*games.columns), F.struct("ingested_at", -F.col("game_id")))
+    known = games.where(F.col("site").isNotNull()).groupBy("site").agg(latest.alias("_game")).select("_game.*")
+    return known.unionByName(games.where(F.col("site").isNull()))

@@ -103,3 +103,10 @@ SELECT time_control, CAST(ply AS INTEGER) AS ply, count(*) AS games,
   count(*) FILTER (WHERE isfinite(ev)) AS evaluated,
   count(*) FILTER (WHERE isfinite(ev)) / count(*) AS share
 FROM plies GROUP BY ALL"""
+
+UNIQUE_GAMES = """
+SELECT * FROM stored_games WHERE site IS NULL
+UNION ALL
+SELECT * EXCLUDE (n) FROM (
+  SELECT *, row_number() OVER (PARTITION BY site ORDER BY ingested_at DESC NULLS LAST, game_id) AS n
+  FROM stored_games WHERE site IS NOT NULL) WHERE n = 1"""

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyframe.operators import comebacks
 from plyframe.operators import explorer as X
 from plyframe.operators import games as G
 from plyframe.operators import heatmap as H
@@ -23,6 +24,7 @@ from plyframe.operators import stats as S
 from plyframe.operators.scan import pgn_scan as scan_lines
 from plyframe.plans import ingest as I
 from plyframe.plans.archives import ingest_archive_files as ingest_uploads
+from plyframe.plans.archives import upload_funnel as count_uploads
 from plyframe.plans import reports as R
 from plyframe.sources.archives import audit_archives
 from plyframe.session import checkpoint_dir
@@ -180,6 +182,14 @@ def opening_trends(spark, base):
     return POP.opening_trends(_games(spark, base), _families(spark, base))
 
 
+def popularity_by_month(spark, base):
+    return POP.popularity_by_month(_games(spark, base), _families(spark, base))
+
+
+def opening_impact(spark, base):
+    return POP.opening_impact(_games(spark, base), _families(spark, base))
+
+
 # --- heatmap -------------------------------------------------------------------------
 
 def player_samples(spark, base):
@@ -215,6 +225,10 @@ def heatmap_slices(spark, base):
     return Q.heatmap_slices(_queries(spark, base), accuracy_heatmap(spark, base))
 
 
+def opening_comebacks(spark, base):
+    return comebacks.opening_comebacks(_games(spark, base))
+
+
 # --- explorer ------------------------------------------------------------------------
 
 def next_move_stats(spark, base):
@@ -258,6 +272,10 @@ def line_lookup(spark, base):
     return Q.line_lookup(_queries(spark, base), opening_explorer(spark, base))
 
 
+def opening_repertoire(spark, base):
+    return X.opening_repertoire(_games(spark, base))
+
+
 # --- user movetext -------------------------------------------------------------------
 
 def clean_movetext(spark, base):
@@ -355,6 +373,14 @@ def games_refresh(spark, base):
     return read_games(spark, table).select(*REFRESH_COLUMNS)
 
 
+def unique_games(spark, base):
+    """Write the stored games, each held once, partitioned by archive, and read them back."""
+    table = scratch_folder(spark, "unique")
+    stored = _games(spark, base)
+    S.unique_games(stored).write.partitionBy("source").parquet(table)
+    return spark.read.schema(stored.schema).parquet(table).select(*stored.columns)
+
+
 # --- uploaded archive files ----------------------------------------------------------
 
 def archive_checksums(spark, base):
@@ -374,6 +400,10 @@ def ingest_archive_files(spark, base):
     return read_games(spark, table).withColumnRenamed("source_file", "path").select(*ARCHIVE_COLUMNS)
 
 
+def upload_funnel(spark, base):
+    return count_uploads(read_table(spark, base, "archive_files"), read_table(spark, base, "checksum_lines"))
+
+
 # --- report documents ----------------------------------------------------------------
 
 def report_documents(spark, base):
