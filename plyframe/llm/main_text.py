@@ -1,118 +1,79 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template. Their element trees are aligned by simple
-tree matching, which finds the largest set of nodes that correspond in order and
-depth. Nodes that show the same text on all aligned pages belong to the template;
-slots whose text varies hold content. The template found on a sample of a host's
-pages, its wrapper, is then taken off each of its pages, along with elements that are
+Pages of one host come from a few templates. The blocks of all its pages are aligned by
+their text. A text that nearly all pages of a layout fill alike belongs
+to the template, and slots whose text varies hold content. The template, a layout's
+wrapper, is then taken off each of its pages, slot by slot, along with elements that are
 furniture by name on any page, such as navigation, adverts, footers and forms.
 """
 
 from __future__ import annotations
 
-import json
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyframe.llm.dom import BLOCKS, Element, blocks, parse
+from plyframe.llm.dom import blocks, parse
 from plyframe.llm.tables import read_columns, written
 
-#: Pages of a host that its wrapper is induced from, at most and at least.
-SAMPLE, LEAST = 6, 4
-_DEEPEST = 60  # levels of a tree that are aligned
-_LONGEST = 50_000  # characters of a page that a wrapper is induced from
+#: Different pages that a template must stand on, and their share of a layout's pages.
+LEAST, SHARE = 4, 0.9
+#: Pages share a layout if their containers agree down to one of these depths; 0 takes a host as one layout.
+_DEPTHS = (0, 4, 200)
+_CONTAINERS = frozenset("html body div section article main center header table tbody tr td".split())
+_NUMBER = re.compile(r"\d+")
 
 
-def outline(element: Element, depth: int = 0) -> list:
-    """``[label, own text, block children]``, as lists that can be stored as JSON."""
-    own, children, waiting = [], [], list(reversed(element.items))
-    while waiting:
-        item = waiting.pop()
-        if isinstance(item, str):
-            own.append(item)
-        elif item.tag in BLOCKS and depth < _DEEPEST:
-            children.append(outline(item, depth + 1))
-        else:
-            waiting.extend(reversed(item.items))
-    return [element.label, " ".join("".join(own).split()), children]
+def _hashed(*parts: object) -> int:
+    data = "\0".join(map(str, parts)).encode("utf-8", "replace")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "big", signed=True)
 
 
-def match_trees(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
-    """Simple tree matching: the most pairs of corresponding nodes, and those pairs.
+def page_slots(host: str, found: list[tuple[str, str]]) -> tuple[list[int], list[int]]:
+    """The slots of a page's blocks, and the layouts it belongs to, from coarse to fine.
 
-    Two nodes correspond if their labels are equal and their parents correspond; the
-    children of two nodes are paired in order.
+    Numbers in labels are masked, as many pages carry their own id there.
     """
-    if a[0] != b[0]:
-        return 0, []
-    rows, columns = a[2], b[2]
-    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-    inner = {}
-    for i, x in enumerate(rows):
-        for j, y in enumerate(columns):
-            size, pairs = match_trees(x, y)
-            inner[i, j] = size, pairs
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size)
-    pairs, i, j = [(a, b)], len(rows), len(columns)
-    while i and j:
-        size, below = inner[i - 1, j - 1]
-        if size and best[i][j] == best[i - 1][j - 1] + size:
-            pairs += below
-            i, j = i - 1, j - 1
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return best[-1][-1] + 1, pairs
-
-
-def _size(tree: list) -> int:
-    return len(tree[1]) + sum(map(_size, tree[2]))
-
-
-def induce_wrapper(pages: list[list]) -> list[str]:
-    """Texts that stand in the same slot of all the given pages, which must differ.
-
-    Nothing is taken for template if it makes up half of a page or more: such pages are
-    copies of one article.
+    slots, frames = [], set()
+    for path, text in found:
+        path = _NUMBER.sub("0", path)
+        slots.append(_hashed(host, text))
+        frames.add(path)
+    containers = set()
+    for path in frames:
+        labels = path.split("/")[1:]
+        inner = next((i for i, x in enumerate(labels) if x.split(".")[0] not in _CONTAINERS), len(labels))
+        containers.add(tuple(labels[:inner]))
+    return slots, [_hashed(host, depth, sorted({c[:depth] for c in containers})) for depth in _DEPTHS]
+
+
+def layout_templates(pages: DataFrame) -> DataFrame:
+    """(layout, template slots) of the layouts whose pages share any.
+
+    ``pages`` has the columns ``slots``, ``sizes`` (characters in each) and ``layouts``. Equal
+    pages count once. Nothing is taken for template if it makes up half of a layout's text or
+    more: such pages are copies of one article.
     """
-    if len(pages) < LEAST:
-        return []
-    first, constant = pages[0], None
-    for page in pages[1:]:
-        same = {id(x) for x, y in match_trees(first, page)[1] if x[1] and x[1] == y[1]}
-        constant = same if constant is None else constant & same
-        if not constant:
-            return []
-    found, waiting = [], [first]
-    while waiting:
-        node = waiting.pop()
-        if id(node) in constant:
-            found.append(node[1])
-        waiting.extend(node[2])
-    return sorted(set(found)) if 2 * sum(map(len, found)) < min(map(_size, pages)) else []
-
-
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, template texts) of the hosts whose pages share any. ``pages``: key, host, html."""
-    def outlines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"host": frame["host"],
-                                "tree": [json.dumps(outline(parse(h))) for h in frame["html"]]})
-
-    def induced(sample: pd.DataFrame) -> pd.DataFrame:
-        trees = [json.loads(t) for t in sorted(set(sample["tree"]))]
-        return pd.DataFrame({"host": sample["host"].iloc[:1], "template": [induce_wrapper(trees)]})
-
-    order = Window.partitionBy("host").orderBy(F.xxhash64("key"), "key")
-    sample = (pages.where(F.col("host").isNotNull() & F.length("html").between(1, _LONGEST))
-              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE))
-    return (sample.select("host", "html").mapInPandas(outlines, "host string, tree string")
-            .groupBy("host").applyInPandas(induced, "host string, template array<string>")
-            .where(F.size("template") > 0))
+    different = written(pages.where(F.size("slots") > 0).withColumn("page", F.xxhash64("slots"))
+                        .dropDuplicates(["page"]))
+    filled = different.select("layouts", F.explode(F.arrays_zip("slots", "sizes")).alias("s"))
+    repeated = written(filled.groupBy(F.col("s.slots").alias("slot")).agg(F.count("*").alias("n"))
+                       .where(F.col("n") >= LEAST).select("slot"))
+    layouts = (different.select(F.explode("layouts").alias("layout"),
+                                F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x).alias("size"))
+               .groupBy("layout").agg(F.count("*").alias("pages"), F.avg("size").alias("page_size"))
+               .where(F.col("pages") >= LEAST))
+    return (filled.select("layouts", F.col("s.slots").alias("slot"), F.col("s.sizes").alias("size"))
+            .join(repeated, "slot").select(F.explode("layouts").alias("layout"), "slot", "size")
+            .groupBy("layout", "slot").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+            .where(F.col("n") >= LEAST).join(layouts, "layout").where(F.col("n") >= SHARE * F.col("pages"))
+            .groupBy("layout").agg(F.collect_list("slot").alias("template"), F.sum("size").alias("size"),
+                                   F.max("page_size").alias("page_size"))
+            .where(2 * F.col("size") < F.col("page_size")).select("layout", "template"))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
@@ -120,28 +81,38 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     """Per page: its key, url and ``text``, one line per block of the article, in page order.
 
     Null and empty pages, and pages of furniture alone, give an empty text. A page without a
-    readable host, or of a host with fewer than ``LEAST`` different sampled pages, is freed of
+    readable host, or with fewer than ``LEAST`` different pages on its host, is freed of
     furniture only.
     """
     host = F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(source).alias("html"),
                         F.when(host != "", host).alias("host"))
-    wrappers = written(host_wrappers(rows.select("key", "host", "html")))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = []
-            for content, template in zip(frame["html"], frame["template"], strict=True):
-                found = [t for _, t in blocks(parse(content))] if isinstance(content, str) else []
-                if template is not None:
-                    known = set(template)
-                    found = [t for t in found if t not in known]
-                texts.append("\n".join(found))
-            yield pd.DataFrame({"key": frame["key"], "url": frame["url"], "text": texts})
+            texts, slots, layouts = [], [], []
+            for content, name in zip(frame["html"], frame["host"], strict=True):
+                found = list(blocks(parse(content))) if isinstance(content, str) else []
+                own = page_slots(name, found) if isinstance(name, str) else ([], [])
+                texts.append([t for _, t in found])
+                slots.append(own[0])
+                layouts.append(own[1])
+            yield pd.DataFrame({"key": frame["key"], "url": frame["url"], "texts": texts, "slots": slots,
+                                "layouts": layouts})
 
     kind = rows.schema["key"].dataType.simpleString()
-    return (rows.join(wrappers, "host", "left").select("key", "url", "html", "template")
-            .mapInPandas(run, f"key {kind}, url string, text string").withColumnRenamed("key", key))
+    parsed = written(rows.mapInPandas(run, f"key {kind}, url string, texts array<string>, slots array<long>, "
+                                           "layouts array<long>"))
+    templates = written(layout_templates(parsed.select("slots", F.transform("texts", F.length).alias("sizes"),
+                                                       "layouts")))
+    found = parsed
+    for i in range(len(_DEPTHS)):
+        template = templates.select(F.col("layout").alias(f"layout{i}"), F.col("template").alias(f"template{i}"))
+        found = found.join(template, F.get("layouts", F.lit(i)) == F.col(f"layout{i}"), "left")
+    known = F.concat(*[F.coalesce(f"template{i}", F.array().cast("array<long>")) for i in range(len(_DEPTHS))])
+    content = F.filter("texts", lambda _, i: ~F.coalesce(F.array_contains("known", F.get("slots", i)), F.lit(False)))
+    return (found.withColumn("known", known)
+            .select(F.col("key").alias(key), "url", F.array_join(content, "\n").alias("text")))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

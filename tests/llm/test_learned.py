@@ -37,3 +37,17 @@ def test_pages_lose_furniture_and_their_hosts_template(spark):
     article = "Title {0}\nFirst & {0} line\nSecond part {0}" + " word{0}" * 20
     assert all(got[i] == article.format(i) for i in range(LEAST))
     assert (got[10], got[11], got[12], got[13]) == ("Welcome to our site\n" + article.format(10), "", "", "deep")
+
+
+def test_templates_of_each_layout_go_and_equal_texts_elsewhere_stay(spark):
+    words = " ".join(f"word{i}" for i in range(30))
+    story = ("<body class='story'><div class='top'>Latest news</div><div class='text'><h1>Story {0}</h1>"
+             "<h2>Latest news</h2><p>{0} " + words + "</p></div></body>")
+    goods = "<body class='goods'><div class='bar'>All goods</div><div class='text'><p>Item {0} " + words + "</p></div>"
+    rows = [(i, "http://h.example/", (story if i % 2 else goods).format(i)) for i in range(40)]
+    rows += [(i, "http://h.example/", goods.format("copy")) for i in range(40, 80)]
+    rows[1] = (1, "http://h.example/", story.format(1).replace("Story 1", "Latest news"))
+    rows = [(i, u, h if i in (1, 5) else h.replace("<h2>Latest news</h2>", "")) for i, u, h in rows]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got[0] == f"Item 0 {words}" and got[79] == f"Item copy {words}"
