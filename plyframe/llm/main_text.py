@@ -1,7 +1,8 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from a few templates. The blocks of all its pages are aligned by
-their text. A text that nearly all pages of a layout fill alike belongs
+their slots: the labels of the elements they stand in, their text, and which of the
+page's equal blocks they are. A slot that nearly all pages of a layout fill alike belongs
 to the template, and slots whose text varies hold content. The template, a layout's
 wrapper, is then taken off each of its pages, slot by slot, along with elements that are
 furniture by name on any page, such as navigation, adverts, footers and forms.
@@ -10,6 +11,7 @@ furniture by name on any page, such as navigation, adverts, footers and forms.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -38,10 +40,12 @@ def page_slots(host: str, found: list[tuple[str, str]]) -> tuple[list[int], list
 
     Numbers in labels are masked, as many pages carry their own id there.
     """
+    seen: Counter = Counter()
     slots, frames = [], set()
     for path, text in found:
         path = _NUMBER.sub("0", path)
-        slots.append(_hashed(host, text))
+        seen[path, text] += 1
+        slots.append(_hashed(host, path, text, seen[path, text]))
         frames.add(path)
     containers = set()
     for path in frames:

@@ -51,3 +51,5 @@ def test_templates_of_each_layout_go_and_equal_texts_elsewhere_stay(spark):
     got = {r["page_id"]: r["text"] for r in extract_main_text(
         spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert got[0] == f"Item 0 {words}" and got[79] == f"Item copy {words}"
+    assert got[1] == f"Latest news\nLatest news\n1 {words}"
+    assert got[5] == f"Story 5\nLatest news\n5 {words}" and got[7] == f"Story 7\n7 {words}"
