@@ -53,9 +53,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark, or nearly one."""
     benchmark = read_columns(spark, sf_dir, "benchmark", "item_id", "text")
-    return _restored(contaminated_words(_set_aside(docs), benchmark).where(F.size("hits") == 0), docs)
+    found = contaminated_words(_set_aside(docs), benchmark)
+    return _restored(found.where((F.size("hits") == 0) & (F.size("near_items") == 0)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

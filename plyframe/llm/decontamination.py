@@ -3,8 +3,9 @@
 A benchmark item is searched for as its windows of ``window`` consecutive words. Of
 each window only the rarest words of the corpus are looked up, in an index of where
 every such word stands in which document. Shifted back by the word's place in the
-window, its postings say where the window would begin; where the lists of all its
-looked-up words agree, the window is a candidate, and the document's words decide.
+window, its postings say where the window would begin; where the lists of its looked-up
+words nearly agree, the window is a candidate, and the document's words decide whether it
+stands there word for word, or with a word changed, added or left out.
 
 Everything is DataFrame work. The index holds postings of the looked-up words alone.
 """
@@ -20,6 +21,8 @@ from plyframe.llm.tables import read_columns, written
 
 #: Words of each window that are looked up.
 LOOKED_UP = 3
+#: Words by which a word may be out of its place in a passage that is nearly the benchmark's.
+SLACK = 2
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -41,23 +44,26 @@ def benchmark_windows(benchmark: DataFrame, window: int = 10, key: str = "item_i
     return windows.select(F.monotonically_increasing_id().alias("id"), "words", "items")
 
 
-def rarest_terms(docs: DataFrame, windows: DataFrame, looked_up: int = LOOKED_UP) -> DataFrame:
-    """(term, id, offset, bit, all_bits): the rarest words of each window that can occur at all.
+def rarest_terms(docs: DataFrame, windows: DataFrame, looked_up: int = LOOKED_UP, whole: int = 10) -> DataFrame:
+    """(term, id, offset, bit, least): the rarest words of each window that can occur at all.
 
-    ``docs`` has the columns ``key`` and ``words``. A window with a word that no document holds
-    is left out.
+    ``docs`` has the columns ``key`` and ``words``. ``least`` is how many of them must be found.
+    One word of a window of ``whole`` words may differ, so one looked-up word may be absent; if
+    that is a word that no document holds, the others must all be found. Shorter windows say too
+    little with a word changed, and windows with more unknown words are left out.
     """
-    terms = windows.select("id", F.posexplode("words").alias("offset", "term"))
+    terms = windows.select("id", F.size("words").alias("size"), F.posexplode("words").alias("offset", "term"))
     vocabulary = written(terms.select("term").distinct())
     counts = docs.select(F.explode("words").alias("term")).join(vocabulary, "term").groupBy("term").count()
     window = Window.partitionBy("id")
-    ranked = (terms.join(counts, "term", "left")
-              .withColumn("missing", F.max(F.col("count").isNull()).over(window))
-              .withColumn("rank", F.row_number().over(window.orderBy("count", "term", "offset")))
-              .where(~F.col("missing") & (F.col("rank") <= looked_up)))
-    bit = F.pow(F.lit(2), F.col("rank") - 1).cast("int")
-    return (ranked.withColumn("bit", bit).withColumn("all_bits", F.sum("bit").over(window))
-            .select("term", "id", "offset", "bit", "all_bits"))
+    spare = F.when(F.col("size") >= whole, 1).otherwise(0) - F.col("missing")
+    return (terms.join(counts, "term", "left")
+            .withColumn("missing", F.sum(F.col("count").isNull().cast("int")).over(window))
+            .withColumn("spare", spare).where("spare >= 0 and count is not null")
+            .withColumn("rank", F.row_number().over(window.orderBy("count", "term", "offset")))
+            .where(F.col("rank") <= looked_up)
+            .withColumn("least", F.greatest(F.count("*").over(window) - F.col("spare"), F.lit(1)).cast("int"))
+            .select("term", "id", "offset", F.pow(F.lit(2), F.col("rank") - 1).cast("int").alias("bit"), "least"))
 
 
 def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -66,47 +72,54 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
             .join(written(terms.select("term").distinct()), "term"))
 
 
-def phrase_candidates(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """(key, id, start) where the looked-up words of a window all stand in their places."""
-    start = (F.col("position") - F.col("offset")).alias("start")
-    return (index.join(terms, "term").select("key", "id", start, "bit", "all_bits").where("start >= 0")
-            .groupBy("key", "id", "start").agg(F.bit_or("bit").alias("bits"), F.max("all_bits").alias("all_bits"))
-            .where("bits = all_bits").select("key", "id", "start"))
+def proximity_matches(index: DataFrame, terms: DataFrame, slack: int = SLACK) -> DataFrame:
+    """(key, id, start) where enough of a window's looked-up words stand at most ``slack`` words out of place.
 
-
-def proximity_matches(index: DataFrame, terms: DataFrame, slack: int = 5) -> DataFrame:
-    """(key, id, start) where a window's looked-up words stand at most ``slack`` words out of place.
-
-    These are passages with words put in, left out or swapped. ``start`` is the earliest place
-    at which the window would begin by one of its words.
+    These are passages of the benchmark, and those with words changed, put in, left out or
+    swapped. ``start`` is the place at which the window would begin by one of its words.
     """
     near = (Window.partitionBy("key", "id").orderBy("start").rangeBetween(0, slack))
     return (index.join(terms, "term")
-            .select("key", "id", (F.col("position") - F.col("offset")).cast("long").alias("start"), "bit", "all_bits")
+            .select("key", "id", (F.col("position") - F.col("offset")).cast("long").alias("start"), "bit", "least")
             .withColumn("bits", F.bit_or("bit").over(near))
-            .where("bits = all_bits").select("key", "id", "start").distinct())
+            .where(F.bit_count("bits") >= F.col("least")).select("key", "id", "start").distinct())
+
+
+def _nearly(words: Column, start: Column, phrase: Column, slack: int = SLACK) -> Column:
+    """Whether all but one of the phrase's words stand in ``words``, at most ``slack`` out of place."""
+    def absent(word: Column, i: Column) -> Column:
+        return ~F.array_contains(F.slice(words, F.greatest(start + i - slack + 1, F.lit(1)), 2 * slack + 1), word)
+
+    return F.size(F.filter(phrase, absent)) <= 1
 
 
 def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id",
                        text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``docs`` with ``words``, ``hits`` (positions inside a benchmark window) and ``items``.
+    """``docs`` with ``words``, ``hits`` (positions inside a benchmark window), ``items`` and ``near_items``.
 
-    ``items`` holds the ids, as strings, of the items with an occurring window. A null text has
+    ``items`` holds the ids, as strings, of the items with an occurring window; ``near_items`` those
+    of other items with a whole window that occurs but for a word changed, added or left out. A null text has
     no words; an item without words or a window without an id matches nothing by itself. Repeated
     rows are each given their own result.
     """
     rows = docs.select(F.col(key).alias("key"), words_of(text).alias("words"))
     windows = written(benchmark_windows(benchmark, window, item_key, item_text))
-    terms = written(rarest_terms(rows, windows))
+    terms = written(rarest_terms(rows, windows, whole=window))
     index = written(positional_index(rows, terms))
-    found = (phrase_candidates(index, terms).join(windows.withColumnRenamed("words", "phrase"), "id")
-             .groupBy("key").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("_candidates")))
+    found = (proximity_matches(index, terms).join(windows.withColumnRenamed("words", "phrase"), "id")
+             .groupBy("key").agg(F.collect_list(F.struct(F.col("start").cast("int").alias("start"), "phrase", "items")).alias("_candidates")))
 
     def held(words: Column) -> Column:
-        return F.filter("_candidates", lambda c: F.slice(words, c["start"] + 1, F.size(c["phrase"])) == c["phrase"])
+        return F.filter("_candidates", lambda c: (c["start"] >= 0) & (
+            F.slice(words, F.greatest(c["start"], F.lit(0)) + 1, F.size(c["phrase"])) == c["phrase"]))
+
+    def near(words: Column) -> Column:
+        return F.filter("_candidates", lambda c: (F.size(c["phrase"]) >= window)
+                        & _nearly(words, c["start"], c["phrase"]))
 
     # An array of one element binds the words to a variable, so a text is split once, not once per candidate.
-    checked = F.transform(F.array(words_of(text)), lambda w: F.struct(w.alias("words"), held(w).alias("held")))[0]
+    checked = F.transform(F.array(words_of(text)), lambda w: F.struct(
+        w.alias("words"), held(w).alias("held"), near(w)["items"].alias("near")))[0]
     covered = F.transform("_checked.held", lambda c: F.sequence(c["start"], c["start"] + F.size(c["phrase"]) - 1))
     empty = F.array().cast("array<int>")
     return (docs.withColumn("_key", F.col(key))
@@ -115,6 +128,8 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 10,
             .withColumn("hits", F.coalesce(F.array_distinct(F.flatten(covered)), empty))
             .withColumn("items", F.coalesce(F.array_distinct(F.flatten("_checked.held.items")),
                                             F.array().cast("array<string>")))
+            .withColumn("near_items", F.coalesce(F.array_except(F.flatten("_checked.near"), "items"),
+                                                 F.array().cast("array<string>")))
             .drop("_key", "_found", "_checked", "_candidates"))
 
 
@@ -127,4 +142,4 @@ def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.size("words").cast("long").alias("n_words"), F.size("hits").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
-        (F.size("hits") > 0).alias("contaminated"))
+        (F.size("hits") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))

@@ -49,6 +49,21 @@ def test_proximity_finds_a_passage_with_a_word_put_in(spark):
     assert {r["key"] for r in found.select(F.col("key")).collect()} == {0, 1}
 
 
+def test_passages_with_a_word_changed_added_or_left_out_are_near(spark):
+    item = [f"w{i}" for i in range(30)]
+    changed = [w if i % 10 != 4 else f"new{i}" for i, w in enumerate(item)]
+    added = [x for i, w in enumerate(item) for x in ([w, "new"] if i % 9 == 4 else [w])]
+    left_out = [w for i, w in enumerate(item) if i % 10 != 4]
+    texts = [item, changed, added, left_out, left_out[4:13], item[:5] + ["x"] * 9 + item[5:9], item[::-1]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    for rows in (docs, docs.where("doc_id > 0"), docs.where("doc_id = 1")):
+        got = {r["doc_id"]: (r["items"], r["near_items"]) for r in contaminated_words(
+            rows, spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")).collect()}
+        expected = {0: (["7"], []), 1: ([], ["7"]), 2: ([], ["7"]), 3: ([], ["7"]), 4: ([], ["7"]), 5: ([], []),
+                    6: ([], [])}
+        assert got == {i: expected[i] for i in got}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id int, text string")
