@@ -3,15 +3,16 @@
 Every pair of a good and a bad document states a preference. The model gives a
 document the strength ``w . x`` of its features ``x``, and the chance that one
 document is preferred over another is the logistic of the difference of their
-strengths. ``w`` is fitted by logistic loss on feature differences. The threshold is
-a quantile of the strengths: the share of bad documents among those learnt from.
+strengths. ``w`` is fitted by logistic loss on feature differences of a bounded sample.
+The threshold is a quantile of the strengths of all labelled documents that are not held
+out: the share of bad ones among them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyframe.llm.learning import held_out, sampled_keys
-from plyframe.llm.tables import read_columns
+from plyframe.llm.tables import read_columns, written
 
 #: Score at which a document counts as good.
 THRESHOLD = 0.3
@@ -81,18 +82,30 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = 60_000,
             slope = differences.T @ lost / pairs - decay * weights
             curve = (differences * (lost * (1 - lost))[:, None]).T @ differences / pairs
             weights = weights + np.linalg.solve(curve + decay * np.eye(len(weights)), slope)
-    model = BradleyTerry(centre, spread, weights, 0.0)
-    strengths = np.sort(model.strength(features))
-    bad = len(worse)
-    edge = strengths[[max(bad - 1, 0), min(bad, len(strengths) - 1)]].mean() if len(strengths) else 0.0
-    return BradleyTerry(centre, spread, weights, float(edge))
+    return BradleyTerry(centre, spread, weights, 0.0)
+
+
+def threshold_strength(labelled: DataFrame, model: BradleyTerry) -> float:
+    """The strength below which as many of the ``labelled`` texts (good, text) lie as are bad."""
+    def run(texts: pd.Series) -> pd.Series:
+        features = [text_features(t) for t in texts.fillna("")]
+        return pd.Series(model.strength(np.array(features, float)) if features else [], dtype=float)
+
+    strengths = written(labelled.select("good", F.pandas_udf(run, "double")("text").alias("strength")))
+    n, bad = strengths.agg(F.count("*"), F.count_if(~F.col("good"))).first()
+    if not n:
+        return 0.0
+    # Halfway between the last strength at the bad documents' share and the next one.
+    around = [min(max(rank, 0.5), n - 0.5) / n for rank in (bad - 0.5, bad + 0.5)]
+    edges = strengths.agg(F.percentile_approx("strength", around, 100_000)).first()[0]
+    return sum(edges) / 2
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4_000, key: str = "doc_id",
                   text: str = "text", label: str = "quality") -> BradleyTerry:
-    """Fit on a bounded sample: up to ``per_label`` labelled documents of each label.
+    """Fit on up to ``per_label`` labelled documents of each label; all of them set the threshold.
 
-    Held-out documents and rows with a null label are never drawn. Without documents of both
+    Held-out documents and rows with a null label are never used. Without documents of both
     labels all strengths are equal.
     """
     known = labels.where(~held_out(key) & F.col(label).isNotNull())
@@ -110,7 +123,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4_000, ke
     width = len(text_features(""))
     features = np.array([r["features"] for r in rows], float).reshape(-1, width)
     good = np.array([r["label"] == 1 for r in rows], bool)
-    return fit_preferences(features, good)
+    model = fit_preferences(features, good)
+    labelled = (docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
+                .join(known.select(F.col(key).alias("_key"), (F.col(label) == 1).alias("good")), "_key"))
+    return replace(model, cut=threshold_strength(labelled, model))
 
 
 def score_quality(docs: DataFrame, model: BradleyTerry, text: str = "text") -> DataFrame:
