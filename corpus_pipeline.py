@@ -41,9 +41,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates."""
-    others = written(near_duplicates(docs).where("class_id <> doc_id").select("doc_id").distinct())
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each class of near-duplicates, of those with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may be null or repeated.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()))
+    classes = near_duplicates(rows.select("_row", "text"), key="_row").select("_row", "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = written(classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(first.alias("first"))
+                   .select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

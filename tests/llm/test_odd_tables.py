@@ -83,3 +83,11 @@ def test_stages_return_documents_unchanged_in_layout(spark, folders, name, stage
         "decontamination": ({0, 1, 42, 43}, {40, 41}),
     }[name]
     assert expected[0] <= ids and not expected[1] & ids
+
+
+def test_one_row_of_each_class_is_kept_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(5, one), (1, one), (1, one), (None, two), (None, two), (1, three), (None, None)]
+    kept = corpus_pipeline.keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, one), (None, two), (1, three), (None, None)], key=str)
