@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from plyframe.llm import (binary_search, decontamination, language_id, license_scan, main_text,
-                          near_duplicates, packing, quality, repeated_passages, text_encoding, token_counts)
+                          near_duplicates, packing, phrases, quality, repeated_passages, text_encoding, token_counts)
 
 ONE_ROW_PER_DOCUMENT = [
     quality.document_quality, near_duplicates.document_duplicates, language_id.document_languages,
     license_scan.document_licenses, repeated_passages.document_repeats, token_counts.document_token_counts,
     decontamination.document_contamination, text_encoding.document_encodings]
-OTHERS = [binary_search.embedding_neighbours, packing.packed_documents, main_text.page_texts,
+OTHERS = [phrases.document_phrases, binary_search.embedding_neighbours, packing.packed_documents, main_text.page_texts,
           corpus_pipeline.run]
 
 #: Names that the jobs use or return themselves.
