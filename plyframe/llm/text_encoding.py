@@ -27,7 +27,7 @@ from plyframe.llm.tables import read_columns, tokenizer_file
 from plyframe.llm.words import batches
 
 #: Words, and pairs of tokens, that a process remembers; beyond it, the memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 
 _BASE = -1            # what a symbol that no merge has made counts as
 _NEVER = 1 << 60      # priority of a merge that the vocabulary lacks
@@ -56,7 +56,6 @@ class WordEncoder(dict):
         self.ids: dict[str, int] = stored["model"]["vocab"]
         self.end: str = stored["model"]["end_of_word_suffix"]
         self.longest = max(map(len, self.ids))
-        self.texts = {i: t for t, i in chain(self.ids.items(), self.special.items())}
         self.priority: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}  # token: the priority and parts of its merge
         for order, merge in enumerate(stored["model"]["merges"]):
@@ -97,7 +96,7 @@ class WordEncoder(dict):
     def _last_start(self, prefix: str, end: str, last: list[int]) -> tuple[int, int]:
         """Where the last token of ``prefix`` starts, and the token, given those of all shorter prefixes."""
         size = len(prefix)
-        for start in range(max(0, size - self.longest), size):
+        for start in range(size - 1, max(-1, size - self.longest - 1), -1):
             token = self.ids.get(prefix[start:] + end)
             if token is not None and (not start or self._fits((last[start], token))):
                 return start, token
@@ -155,21 +154,31 @@ class WordEncoder(dict):
             out[i].append(piece)
         return out
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Add the encodings of new words."""
-        parts = {w: self.specials.split(w) if "<" in w else [w] for w in words}
-        plain = list({p for w in parts.values() for p in w if p} - self.special.keys())
-        cut = dict(zip(plain, self._pieces(plain), strict=True)) if plain else {}
-        new = {piece for pieces in cut.values() for piece in pieces} - self.pieces.keys()
+    def _learn_pieces(self, cut: list[list[str]]) -> None:
+        new = set(chain.from_iterable(cut)) - self.pieces.keys()
         if len(self.pieces) + len(new) > REMEMBERED:
             self.pieces.clear()
-            new = {piece for pieces in cut.values() for piece in pieces}
+            new = set(chain.from_iterable(cut))
         self.pieces.update(self.encode_pieces(new))
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Add the encodings of new words."""
+        plain, others = [], []
+        for word in words:
+            (others if self.specials.search(word) else plain).append(word)
+        parts = [[p for p in self.specials.split(word) if p] for word in others]
+        plain += {p for held in parts for p in held} - self.special.keys() - set(plain)
+        if not plain:
+            cut = []
+        else:
+            cut = self._pieces(plain)
+            self._learn_pieces(cut)
         of_piece = self.pieces.__getitem__
-        for word, held in parts.items():
-            self[word] = b"".join([
-                self.special[p].to_bytes(4, "little") if p in self.special else b"".join(map(of_piece, cut[p]))
-                for p in held if p])
+        self.update(zip(plain, [of_piece(c[0]) if len(c) == 1 else b"".join(map(of_piece, c)) for c in cut],
+                        strict=True))
+        for word, held in zip(others, parts, strict=True):
+            self[word] = b"".join([self.special[p].to_bytes(4, "little") if p in self.special else self[p]
+                                   for p in held])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts; null counts as empty."""
@@ -188,6 +197,14 @@ def load_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def token_texts(path: str) -> dict[int, str]:
+    """The text of each token of the vocabulary file at ``path``, special tokens included."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    return {i: t for t, i in stored["model"]["vocab"].items()} | {t["id"]: t["content"] for t in stored["added_tokens"]}
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``ids`` of every whole text: its token ids as little-endian unsigned 32-bit numbers.
 
@@ -209,7 +226,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
 def decode_ids(encoded: DataFrame, vocabulary: str, key: str = "doc_id") -> DataFrame:
     """``encoded`` with ``decoded``: the texts of its tokens, word ends shown, joined by spaces."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shown = load_encoder(vocabulary).texts.__getitem__
+        shown = token_texts(vocabulary).__getitem__
         for frame in frames:
             sizes = frame["ids"].map(len).to_numpy()
             for part in np.split(np.arange(len(frame)), np.flatnonzero(np.diff(np.cumsum(sizes) // 4_000_000)) + 1):
