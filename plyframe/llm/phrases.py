@@ -1,17 +1,17 @@
 """Collocations: phrases whose words stand together more often than apart.
 
-Texts are read once, into blocks of a few million words, each a sequence of numbers with
+Texts are read once, into blocks of a million words or more, each a sequence of numbers with
 the list of words that they stand for. What follows repeats for phrases of two, three and
-more words. The phrases of the last step that are frequent enough are ranked by frequency
-over the whole corpus, and every block learns the ranks of its own. Each block then counts
-neighbouring pairs of ranks. The square of all pairs is split into tiles: where a block has
-many pairs, among frequent ranks, a tile is an array that is addressed directly; the rest
-are sorted coordinates. The pairs that are frequent become the phrases of the next step: two phrases
-of k words that overlap in all but one make one of k + 1 words.
+more words. The counts of all blocks are summed, and every block learns which of its phrases
+are frequent in the whole corpus. It ranks them by that frequency and counts neighbouring
+pairs of ranks. The square of all pairs is split into tiles: where a block has many pairs,
+among frequent ranks, a tile is an array that is addressed directly; the rest are sorted
+coordinates. The pairs that are frequent become the phrases of the next step, to be ranked
+again: two phrases of k words that overlap in all but one make one of k + 1 words.
 
 A phrase can only be frequent if its parts are, so nothing that counts is left out. No step
-needs all words or phrases in one place: blocks are of bounded size, and learn only the
-ranks of what they hold, through a join.
+needs all words or phrases in one place: blocks are of bounded size, and learn only about
+what they hold.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,9 @@ from plyframe.llm.words import batches
 _END = b"\xff"
 _BYTES = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
+#: Bits of an entry's number that say where it stands in its block; those above name the block.
+_PLACE = 31
+
 #: Side of a tile, how many tiles along each axis may be dense, and the share of its cells from which one is.
 SIDE, DENSE_TILES, DENSE_SHARE = 1024, 16, 1 / 8
 
@@ -63,14 +67,14 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return codes >> 32, codes & 0xFFFFFFFF, totals, places
 
 
-def word_blocks(docs: DataFrame, size: int = 4_000_000) -> DataFrame:
+def word_blocks(docs: DataFrame, size: int = 1_500_000) -> DataFrame:
     """The texts of ``docs`` (``lang, text``) as blocks of about ``size`` words of one language.
 
     Columns: ``block, lang, words`` (the distinct ones), ``counts`` and ``sequence``: the number of the
-    word at each place as 32-bit integers, -1 between pieces.
+    word at each place, -1 between pieces, as compressed 32-bit integers.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = count(TaskContext.get().partitionId() << 32)
+        number = count(TaskContext.get().partitionId() << 12)
         words: dict = {}
         parts: dict[str, list[np.ndarray]] = defaultdict(list)
         held = 0
@@ -82,7 +86,7 @@ def word_blocks(docs: DataFrame, size: int = 4_000_000) -> DataFrame:
                 yield pd.DataFrame({
                     "block": [next(number)], "lang": [lang], "words": [[w.decode() for w in known]],
                     "counts": [np.bincount(sequence[sequence >= 0], minlength=len(known))],
-                    "sequence": [sequence.tobytes()]})
+                    "sequence": [compress(sequence.tobytes(), 1)]})
             words.clear()
 
         for frame in frames:
@@ -105,21 +109,20 @@ def word_blocks(docs: DataFrame, size: int = 4_000_000) -> DataFrame:
     return rows.mapInPandas(run, "block long, lang string, words array<string>, counts array<long>, sequence binary")
 
 
-def pair_blocks(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Neighbouring pairs of ranked phrases in every block.
+def pair_blocks(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Neighbouring pairs of the phrases in ``frequent``, for every block.
 
-    ``ranks`` holds, for each block, ``places`` in its list of phrases and their ranks. Columns:
-    ``block, left, right`` (ranks of the distinct pairs), ``counts``, and ``sequence``: the number of the
-    pair at each place, -1 where there is none.
+    Columns: ``block, left, right`` (ids of the distinct pairs), ``counts``, and ``sequence``: the
+    number of the pair at each place, -1 where there is none.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for block, sequence, places, ranks in frame.itertuples(index=False):
-                held = np.frombuffer(sequence, np.int32)
-                order = np.argsort(ranks)
-                ranks = np.asarray(ranks)[order]
-                near = np.full(max(held.max(initial=0), max(places)) + 2, -1, np.int64)  # the last place is for -1
-                near[np.asarray(places)[order]] = np.arange(len(order))
+            for block, sequence, places, ids, f in frame.itertuples(index=False):
+                held = np.frombuffer(decompress(sequence), np.int32)
+                order = np.lexsort((ids, -f))
+                ranked = ids[order]
+                near = np.full(max(held.max(initial=0), places.max()) + 2, -1, np.int64)  # the last place is for -1
+                near[places[order]] = np.arange(len(order))
                 near = near[held]
                 both = np.flatnonzero((near[:-1] >= 0) & (near[1:] >= 0))
                 left, right, counts, pairs = count_pairs(near[both], near[both + 1])
@@ -127,38 +130,32 @@ def pair_blocks(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
                 following[both] = pairs
                 used = following >= 0
                 used[1:] |= used[:-1]  # of a run of gaps, one is enough
-                yield pd.DataFrame({"block": [block], "left": [ranks[left]], "right": [ranks[right]],
-                                    "counts": [counts], "sequence": [following[used].tobytes()]})
-
-    rows = blocks.select("block", "sequence").join(ranks, "block").select("block", "sequence", "places", "ranks")
+                yield pd.DataFrame({"block": [block], "left": [ranked[left]], "right": [ranked[right]],
+                                    "counts": [counts], "sequence": [compress(following[used].tobytes(), 1)]})
+
+    place = F.col("entry").bitwiseAND((1 << _PLACE) - 1)
+    known = (frequent.groupBy(F.shiftright("entry", _PLACE).alias("block"))
+             .agg(F.collect_list(F.struct(place.alias("place"), "id", "f")).alias("held")))
+    rows = blocks.select("block", "sequence").join(known, "block").select(
+        "block", "sequence", F.col("held.place").alias("places"), F.col("held.id").alias("ids"), F.col("held.f").alias("f"))
     return rows.mapInPandas(run, "block long, left array<long>, right array<long>, counts array<long>, sequence binary")
 
 
-def frequent_phrases(blocks: DataFrame, columns: dict[str, str], least: int) -> tuple[DataFrame, DataFrame]:
-    """What stands ``least`` times or more in all blocks together, and its ranks for each block.
+def frequent_phrases(blocks: DataFrame, columns: dict[str, str], least: int) -> DataFrame:
+    """Every block's entries for phrases that stand ``least`` times or more in all blocks together.
 
     ``columns`` names what identifies a phrase, and the block's column that holds it: an array
-    with one entry for each phrase, or one value for all. The first table has these names,
-    ``f`` (how often it stands in the corpus) and ``id``, its rank by ``f`` from 0.
+    with one item for each phrase, or one value for all. The result has these names, ``entry``
+    (the block and the phrase's place in it), ``f`` (how often the phrase stands in the corpus)
+    and ``id``, its first entry.
     """
     arrays = [c for c in columns.values() if blocks.schema[c].dataType.typeName() == "array"]
     listed = blocks.select("block", *(set(columns.values()) - set(arrays)), F.posexplode(F.arrays_zip(*arrays, "counts")))
-    items = listed.select("block", F.col("pos").alias("place"), F.col("col.counts").alias("n"),
-                          *[F.col(f"col.{c}" if c in arrays else c).alias(name) for name, c in columns.items()])
-    total = F.sum("n").over(Window.partitionBy(*columns))
-    frequent = written(items.withColumn("f", total).where(F.col("f") >= least))
-    order = [F.col("f").desc(), *columns]
-    ordered = written(frequent.select("f", *columns).distinct().repartitionByRange(*order).sortWithinPartitions(*order)
-                      .select("*", F.spark_partition_id().alias("part"),
-                              F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("nth")))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
-    offsets = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("size")).select(
-        "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    phrases = written(ordered.join(offsets, "part").select((F.col("offset") + F.col("nth")).alias("id"), "f", *columns))
-    ranks = (frequent.drop("f").join(phrases, [*columns]).groupBy("block")
-             .agg(F.collect_list(F.struct("place", "id")).alias("held"))
-             .select("block", F.col("held.place").alias("places"), F.col("held.id").alias("ranks")))
-    return phrases, ranks
+    entries = listed.select((F.shiftleft("block", _PLACE) + F.col("pos")).alias("entry"), F.col("col.counts").alias("n"),
+                            *[F.col(f"col.{c}" if c in arrays else c).alias(name) for name, c in columns.items()])
+    same = Window.partitionBy(*columns)
+    return written(entries.select(*columns, "entry", F.sum("n").over(same).alias("f"), F.min("entry").over(same).alias("id"))
+                   .where(F.col("f") >= least))
 
 
 def _scored(phrases: DataFrame, words: int) -> DataFrame:
@@ -188,13 +185,15 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int =
     """
     blocks = written(word_blocks(docs))
     sizes = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
-    phrases, ranks = frequent_phrases(blocks, {"lang": "lang", "phrase": "words"}, least)
+    frequent = frequent_phrases(blocks, {"lang": "lang", "phrase": "words"}, least)
     once = F.array("f")
-    known = phrases.select("id", "lang", "phrase", "f", F.col("phrase").alias("last"), once.alias("heads"), once.alias("tails"))
+    known = frequent.where("entry = id").select(
+        "id", "lang", "phrase", F.col("phrase").alias("last"), once.alias("heads"), once.alias("tails"))
     found = []
     for words in range(2, longest + 1):
-        blocks = written(pair_blocks(blocks, ranks))
-        pairs, ranks = frequent_phrases(blocks, {"left": "left", "right": "right"}, least)
+        blocks = written(pair_blocks(blocks, frequent))
+        frequent = frequent_phrases(blocks, {"left": "left", "right": "right"}, least)
+        pairs = frequent.where("entry = id").drop("entry")
         inside = pairs.select(F.explode(F.array("left", "right")).alias("id"), "f").groupBy("id").agg(F.max("f").alias("longer"))
         if found:
             held = F.col("longer").cast("decimal(20,0)") * 5 >= F.col("a").cast("decimal(20,0)") * 4
