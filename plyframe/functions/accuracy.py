@@ -3,8 +3,8 @@
 The loss of a ply is ``abs(eval - previous eval of the same side) * 100``; the
 side is fixed by the ply's position, and a side's first evaluated ply has no
 loss. Accuracy is ``100 * exp(-mean loss / 100)`` rounded to two decimals.
-Everything is one left fold over the array, so scoring a game needs no
-shuffle and no per-ply table.
+Only the evaluations are read, and scoring a game needs no shuffle and no
+per-ply table.
 """
 
 from __future__ import annotations
@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from plyframe.functions.rounding import round_accuracy
 
-SWING = ("struct<ply:int,side:string,eval:double,prev_eval:double,loss:double,"
-         "acc_all:double,acc_side:double>")
-
-
 def finite(x: Column) -> Column:
     """``x`` when it is a finite number, else null (NaN and infinities count as missing)."""
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
@@ -28,76 +24,33 @@ def accuracy_score(mean_loss: Column) -> Column:
     return round_accuracy(F.lit(100.0) * F.exp(-mean_loss / F.lit(100.0)))
 
 
-def accuracy_fold(moves: Column) -> Column:
-    """Fold a game's plies into its loss rows and running sums.
+def known_evals(evals: Column) -> Column:
+    """The plies with a finite evaluation, as ``(ply, eval)``; none for a null array.
 
-    Returns a struct with ``has_eval``, the loss counts and sums overall and per
-    side (``n_all``, ``s_all``, ``n_white``, ...), and ``swings``: one entry per
-    loss in ply order with the previous same-side eval and both running
-    accuracies after it.
+    Most games have no evaluation at all, which is seen before anything is built.
     """
-    zero_l = F.lit(0).cast("long")
-    zero_d = F.lit(0.0)
-    init = F.struct(
-        F.lit(0).alias("i"),
-        F.lit(None).cast("double").alias("lw"),
-        F.lit(None).cast("double").alias("lb"),
-        F.lit(False).alias("has_eval"),
-        zero_l.alias("n_all"), zero_d.alias("s_all"),
-        zero_l.alias("n_white"), zero_d.alias("s_white"),
-        zero_l.alias("n_black"), zero_d.alias("s_black"),
-        F.array().cast(f"array<{SWING}>").alias("swings"),
-    )
-
-    def step(acc: Column, m: Column) -> Column:
-        e = finite(m["eval"])
-        white = acc["i"] % 2 == 0
-        prev = F.when(white, acc["lw"]).otherwise(acc["lb"])
-        has_loss = e.isNotNull() & prev.isNotNull()
-        loss = F.abs(e - prev) * F.lit(100.0)
-        one = F.when(has_loss, 1).otherwise(0)
-        add = F.when(has_loss, loss).otherwise(0.0)
-        n_all = acc["n_all"] + one
-        s_all = acc["s_all"] + add
-        n_w = acc["n_white"] + F.when(white, one).otherwise(0)
-        s_w = acc["s_white"] + F.when(white, add).otherwise(0.0)
-        n_b = acc["n_black"] + F.when(white, 0).otherwise(one)
-        s_b = acc["s_black"] + F.when(white, 0.0).otherwise(add)
-        side_mean = F.when(white, s_w / n_w).otherwise(s_b / n_b)
-        swing = F.struct(
-            acc["i"].alias("ply"),
-            F.when(white, "white").otherwise("black").alias("side"),
-            e.alias("eval"), prev.alias("prev_eval"), loss.alias("loss"),
-            accuracy_score(s_all / n_all).alias("acc_all"),
-            accuracy_score(side_mean).alias("acc_side"),
-        )
-        return F.struct(
-            (acc["i"] + 1).alias("i"),
-            F.when(white & e.isNotNull(), e).otherwise(acc["lw"]).alias("lw"),
-            F.when(~white & e.isNotNull(), e).otherwise(acc["lb"]).alias("lb"),
-            (acc["has_eval"] | e.isNotNull()).alias("has_eval"),
-            n_all.alias("n_all"), s_all.alias("s_all"),
-            n_w.alias("n_white"), s_w.alias("s_white"),
-            n_b.alias("n_black"), s_b.alias("s_black"),
-            F.when(has_loss, F.concat(acc["swings"], F.array(swing)))
-             .otherwise(acc["swings"]).alias("swings"),
-        )
-
-    return F.aggregate(F.coalesce(moves, F.array().cast("array<struct<move:string,eval:double,"
-                                                        "tag:string,label:string>>")), init, step)
-
-
-def mean_accuracy(n: Column, s: Column) -> Column:
-    return F.when(n > 0, accuracy_score(s / n))
-
-
-def series_all(fold: Column) -> Column:
-    return F.transform(fold["swings"], lambda w: w["acc_all"])
-
-
-def series_side(fold: Column, side: str) -> Column:
-    return F.transform(F.filter(fold["swings"], lambda w: w["side"] == side),
-                       lambda w: w["acc_side"])
+    plies = F.transform(evals, lambda e, i: F.struct(i.cast("int").alias("ply"), finite(e).alias("eval")))
+    return F.when(F.exists(evals, lambda e: e.isNotNull()), F.filter(plies, lambda p: p["eval"].isNotNull())
+                  ).otherwise(F.array().cast("array<struct<ply:int,eval:double>>"))
+
+
+def of_side(known: Column, side: str) -> Column:
+    return F.filter(known, lambda p: p["ply"] % 2 == (0 if side == "white" else 1))
+
+
+def losses(own: Column) -> Column:
+    """``(ply, eval, prev_eval, loss)`` for each evaluated ply of one side but the first."""
+    later, earlier = F.slice(own, 2, F.size(own)), F.slice(own, 1, F.greatest(F.size(own) - 1, F.lit(0)))
+    return F.zip_with(later, earlier, lambda p, before: F.struct(
+        p["ply"].alias("ply"), p["eval"].alias("eval"), before["eval"].alias("prev_eval"),
+        (F.abs(p["eval"] - before["eval"]) * F.lit(100.0)).alias("loss")))
+
+
+def running_series(lost: Column) -> Column:
+    """The accuracy after each loss, from the prefix sums of the losses."""
+    sums = F.aggregate(lost, F.array(F.lit(0.0)),
+                       lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x["loss"]))
+    return F.transform(F.slice(sums, 2, F.size(lost)), lambda s, i: accuracy_score(s / (i + 1)))
 
 
 def accuracy_bin(x: Column) -> Column:

@@ -17,21 +17,21 @@ def opening_comebacks(games: DataFrame, opening_moves: int = 12) -> DataFrame:
     move don't count. ``band`` is the evaluation there in whole pawns as the side sees it, from -5
     to 4. ``levelled`` counts samples in which a later evaluation is 0 or better for the side.
     """
-    g = classify(games.select("time_control_raw", "white_elo", "black_elo", "result_raw", "moves"))
-    g = score(g.where(F.col("time_control").isin(*PLAYED_CLASSES)), keep_swings=True)
+    g = games.select("time_control_raw", "white_elo", "black_elo", "result_raw", "moves")
+    g = score(g.withColumn("evals", F.col("moves.eval")), keep_losses=True).drop("moves")
+    g = classify(g).where(F.col("time_control").isin(*PLAYED_CLASSES))
 
     def sample(side: str, sign: float) -> Column:
-        own = F.filter("swings", lambda w: w["side"] == side)
         return F.struct(F.lit(side).alias("side"), F.col(f"{side}_elo").alias("elo"),
-                        F.lit(sign).alias("sign"), own.alias("own"))
+                        F.lit(sign).alias("sign"), F.col(f"lost_{side}").alias("own"))
 
     sides = F.array(sample("white", 1.0), sample("black", -1.0))
     end = F.col("own")[opening_moves - 1]
-    samples = (g.select("time_control", "result_raw", "moves", F.inline(sides))
+    samples = (g.select("time_control", "result_raw", "evals", F.inline(sides))
                .where(F.col("elo").isNotNull() & (F.size("own") > opening_moves))
                .withColumn("standing", end["eval"] * F.col("sign"))
-               .withColumn("later", F.slice("moves", end["ply"] + 2, F.size("moves"))))
-    level = F.exists("later", lambda m: F.coalesce(finite(m["eval"]) * F.col("sign") >= 0, F.lit(False)))
+               .withColumn("later", F.slice("evals", end["ply"] + 2, F.size("evals"))))
+    level = F.exists("later", lambda e: F.coalesce(finite(e) * F.col("sign") >= 0, F.lit(False)))
     scored = samples.select(
         F.lower("time_control").alias("time_control"), rating_bracket(F.col("elo")).alias("rating_bracket"),
         F.greatest(F.lit(-5), F.least(F.lit(4), F.floor("standing"))).cast("int").alias("band"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.functions import accuracy as acc
@@ -42,25 +42,33 @@ def opening_labels(games: DataFrame) -> DataFrame:
                                         "family_explorer", "variant", "color")
 
 
-def score(games: DataFrame, keep_swings: bool = False) -> DataFrame:
+def with_losses(games: DataFrame) -> DataFrame:
+    """Add ``known`` (the evaluated plies) and the losses ``lost_white``, ``lost_black`` and ``lost`` of both.
+
+    Each step is a projection of its own and used more than once by the next, so the optimiser
+    keeps it apart and computes it once.
+    """
+    out = games.withColumn("known", acc.known_evals(F.col("moves.eval")))
+    for side in ("white", "black"):
+        out = out.withColumn(f"lost_{side}", acc.of_side(F.col("known"), side))
+    for side in ("white", "black"):
+        out = out.withColumn(f"lost_{side}", acc.losses(F.col(f"lost_{side}")))
+    return out.withColumn("lost", F.sort_array(F.concat("lost_white", "lost_black")))
+
+
+def score(games: DataFrame, keep_losses: bool = False) -> DataFrame:
     """Add ``has_eval``, the three accuracies and the three running series.
 
-    One fold over each game's ``moves``; no shuffle. With ``keep_swings`` the
-    per-loss entries stay in column ``swings``.
+    Of ``moves``, only the evaluations are read. With ``keep_losses`` the columns of
+    :func:`with_losses` stay.
     """
-    folded = games.withColumn("_fold", acc.accuracy_fold(F.col("moves")))
-    f = F.col("_fold")
-    out = (folded
-           .withColumn("has_eval", f["has_eval"])
-           .withColumn("average_accuracy", acc.mean_accuracy(f["n_all"], f["s_all"]))
-           .withColumn("avg_accuracy_white", acc.mean_accuracy(f["n_white"], f["s_white"]))
-           .withColumn("avg_accuracy_black", acc.mean_accuracy(f["n_black"], f["s_black"]))
-           .withColumn("series_all", acc.series_all(f))
-           .withColumn("series_white", acc.series_side(f, "white"))
-           .withColumn("series_black", acc.series_side(f, "black")))
-    if keep_swings:
-        out = out.withColumn("swings", f["swings"])
-    return out.drop("_fold")
+    out = with_losses(games).withColumn("has_eval", F.size("known") > 0)
+    for name, lost in (("all", "lost"), ("white", "lost_white"), ("black", "lost_black")):
+        out = out.withColumn(f"series_{name}", acc.running_series(F.col(lost)))
+    out = (out.withColumn("average_accuracy", F.try_element_at("series_all", F.lit(-1)))
+              .withColumn("avg_accuracy_white", F.try_element_at("series_white", F.lit(-1)))
+              .withColumn("avg_accuracy_black", F.try_element_at("series_black", F.lit(-1))))
+    return out if keep_losses else out.drop("known", "lost", "lost_white", "lost_black")
 
 
 def game_accuracy(games: DataFrame) -> DataFrame:
@@ -69,15 +77,26 @@ def game_accuracy(games: DataFrame) -> DataFrame:
         "series_all", "series_white", "series_black")
 
 
+def _side() -> Column:
+    return F.when(F.col("ply") % 2 == 0, "white").otherwise("black").alias("side")
+
+
 def eval_swings(games: DataFrame) -> DataFrame:
     """One row per evaluated ply that has an earlier evaluated ply of the same side."""
-    folded = games.select("game_id", acc.accuracy_fold(F.col("moves"))["swings"].alias("w"))
-    return folded.select("game_id", F.inline("w")).select(
-        "game_id", "ply", "side", "eval", "prev_eval", "loss")
+    lost = with_losses(games.select("game_id", "moves"))
+    return lost.select("game_id", F.inline("lost")).select(
+        "game_id", "ply", _side(), "eval", "prev_eval", "loss")
 
 
 def running_accuracy(games: DataFrame) -> DataFrame:
     """Running accuracy after each loss, over the game and over the moving side."""
-    folded = games.select("game_id", acc.accuracy_fold(F.col("moves"))["swings"].alias("w"))
-    return folded.select("game_id", F.inline("w")).select(
-        "game_id", "ply", "side", "acc_all", "acc_side")
+    scored = score(games.select("game_id", "moves"), keep_losses=True)
+
+    def with_series(side: str) -> Column:
+        return F.zip_with(f"lost_{side}", f"series_{side}",
+                          lambda x, a: F.struct(x["ply"].alias("ply"), a.alias("acc_side")))
+
+    both = F.sort_array(F.concat(with_series("white"), with_series("black")))
+    rows = F.zip_with(both, "series_all", lambda x, a: F.struct(x["ply"].alias("ply"), a.alias("acc_all"),
+                                                                x["acc_side"].alias("acc_side")))
+    return scored.select("game_id", F.inline(rows)).select("game_id", "ply", _side(), "acc_all", "acc_side")

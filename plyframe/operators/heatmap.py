@@ -24,7 +24,7 @@ ALL = "All"
 
 def player_samples(games: DataFrame) -> DataFrame:
     """One row per played-class game and side whose own rating is known."""
-    g = score(label_openings(classify(games.select(
+    g = label_openings(classify(score(games.select(
         "game_id", "time_control_raw", "white_elo", "black_elo", "result_raw", "opening",
         "moves"))))
     g = g.where(F.col("time_control").isin(*PLAYED_CLASSES))

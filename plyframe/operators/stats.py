@@ -40,14 +40,14 @@ def source_label(games: DataFrame) -> DataFrame:
 
 
 def accuracy_by_rating(games: DataFrame) -> DataFrame:
-    g = score(classify(games.select("time_control_raw", "white_elo", "black_elo",
+    g = classify(score(games.select("time_control_raw", "white_elo", "black_elo",
                                     "result_raw", "moves")))
-    return (g.where(F.col("average_accuracy").isNotNull())
-             .groupBy("time_control", "bracket")
-             .agg(F.count(F.lit(1)).alias("games"),
+    return (g.groupBy("time_control", "bracket")
+             .agg(F.count("average_accuracy").alias("games"),
                   F.avg("average_accuracy").alias("mean_accuracy"),
                   F.avg("avg_accuracy_white").alias("mean_white"),
-                  F.avg("avg_accuracy_black").alias("mean_black")))
+                  F.avg("avg_accuracy_black").alias("mean_black"))
+             .where(F.col("games") > 0))
 
 
 def blunder_rates(games: DataFrame) -> DataFrame:
@@ -74,11 +74,11 @@ def accuracy_quantiles(games: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per group, so a hot class
     costs no more memory than a small one; rank error is about 1/accuracy.
     """
-    g = score(classify(games.select("time_control_raw", "white_elo", "black_elo",
+    g = classify(score(games.select("time_control_raw", "white_elo", "black_elo",
                                     "result_raw", "moves")))
     q = F.percentile_approx("average_accuracy", [0.1, 0.5, 0.9], accuracy)
-    agg = (g.where(F.col("average_accuracy").isNotNull()).groupBy("time_control")
-            .agg(F.count(F.lit(1)).alias("games"), q.alias("q")))
+    agg = (g.groupBy("time_control").agg(F.count("average_accuracy").alias("games"), q.alias("q"))
+            .where(F.col("games") > 0))
     return agg.select("time_control", "games", F.col("q")[0].alias("p10"),
                       F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
 
@@ -101,7 +101,7 @@ def eval_coverage(games: DataFrame) -> DataFrame:
 
 def family_accuracy(games: DataFrame, families: DataFrame) -> DataFrame:
     """Per listed family and class: games, White's score and each side's mean accuracy."""
-    g = score(label_openings(classify(games.select(
+    g = label_openings(classify(score(games.select(
         "time_control_raw", "white_elo", "black_elo", "result_raw", "opening", "moves"))))
     listed = listed_families(families, "popularity")
     g = g.withColumnRenamed("family_popularity", "family").join(listed, "family", "left_semi")

@@ -19,7 +19,7 @@ from plyframe.operators import explorer as X
 from plyframe.operators import games as G
 from plyframe.operators import parse as P
 from plyframe.operators import stats as S
-from plyframe.operators.scan import pgn_scan
+from plyframe.operators.scan import game_lines, gathered_games, pgn_scan
 from plyframe.plans import ingest as I
 from plyframe.plans import reports as R
 from plyframe.schema import PGN_LINES, STORED_GAMES
@@ -409,7 +409,7 @@ def test_upload_ingest_decodes_like_python(spark, sf001, tmp_path):
         for i, line in enumerate(text.split("\n") if text else []):
             line_id += 1
             rows.append((line_id, name, i + 1, line.removesuffix("\r")))
-    want = I.ingest_frame(spark.createDataFrame(rows, PGN_LINES).select(
-        "source_file", "line_no", "line_id", "text")).select("site", "utc_date", "moves")
+    lines = spark.createDataFrame(rows, PGN_LINES)
+    want = I.ingest_games(gathered_games(game_lines(lines))).select("site", "utc_date", "moves")
     got = read_games(spark, str(tmp_path / "t")).select("site", "utc_date", "moves")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
