@@ -51,11 +51,20 @@ def tag_entries(header: Column) -> Column:
     return F.aggregate(entries, F.array().cast(f"array<{_TAG_ENTRY}>"), keep_last)
 
 
+def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as a row generator's only row.
+
+    Filters on a generated column are not pushed below it. Below an ordinary column they
+    would be, with a copy of ``value`` for every use.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def with_tags(scanned: DataFrame) -> DataFrame:
     """Add ``tag_list`` (ordered entries) and ``tags`` (a map) to scanned games."""
-    return (scanned.withColumn("tag_list", tag_entries(F.col("header")))
-                   .withColumn("tags", F.map_from_entries(F.transform(
-                       "tag_list", lambda e: F.struct(e["tag"], e["value"])))))
+    listed = _computed_once(scanned, "tag_list", tag_entries(F.col("header")))
+    return _computed_once(listed, "tags", F.map_from_entries(F.transform(
+        "tag_list", lambda e: F.struct(e["tag"], e["value"]))))
 
 
 def tag(name: str) -> Column:

@@ -28,3 +28,10 @@ def test_prefix_sums_are_computed_once_per_series(spark, sf001, job):
     df = job(spark, sf001)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= text.count("aggregate(") <= 3
+
+
+@pytest.mark.parametrize("job", [jobs.pgn_tags, jobs.game_headers, jobs.valid_games, jobs.select_games, jobs.pgn_rebuild])
+def test_tags_are_folded_once(spark, sf001, job):
+    text = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # the fold is the only expression that keeps each tag's first position
+    assert len(re.findall(r"aggregate\(transform\(filter\(split", text)) == 1
