@@ -17,7 +17,7 @@ from plyframe.operators import parse as P
 from plyframe.operators.games import classify, score
 from plyframe.operators.scan import game_lines, gathered_games, pgn_scan
 from plyframe.schema import INGESTED_GAMES
-from plyframe.sources.games_table import next_game_id, write_games
+from plyframe.sources.games_table import next_game_id, read_games, write_games
 
 
 def with_reasons(games: DataFrame) -> DataFrame:
@@ -37,7 +37,10 @@ def parsed(tagged: DataFrame, *keys: str) -> DataFrame:
         "source_file", *keys, *P.header_columns(),
         P.annotated_moves(P.plies(F.col("movetext"))).alias("moves"),
         P.pgn_text(F.col("tag_list"), F.col("movetext_raw")).alias("pgn_source"))
-    return score(classify(typed)).withColumn("source", source_name(F.col("source_file")))
+    return (score(classify(typed)).withColumn("source", source_name(F.col("source_file")))
+            .withColumnsRenamed({"series_all": "average_accuracy_per_move",
+                                 "series_white": "avg_accuracy_per_move_white",
+                                 "series_black": "avg_accuracy_per_move_black"}))
 
 
 def source_name(file: Column) -> Column:
@@ -115,12 +118,28 @@ def invalid_games(lines: DataFrame) -> DataFrame:
             .select("source_file", "game_no", P.tag("Site").alias("site"), "reason"))
 
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, table: str) -> None:
+def covered_sources(lines: DataFrame) -> DataFrame:
+    """The names of the archives in ``lines``, whether or not any of their games is kept."""
+    return lines.select(source_name(F.col("source_file")).alias("source")).distinct()
+
+
+def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, id_base: int = 0) -> None:
     """Ingest a line table into the games table at ``table``.
 
     Each archive in ``lines`` replaces its earlier games, also when none of the new ones is
-    kept; other archives stay. New ids are above all ids the table has held. Readers see the
-    ingest as a whole or not at all, so a stopped run is simply started again.
+    kept; other archives stay. New ids are above those in the table and at least ``id_base``.
+    A stopped run is simply started again.
+    """
+    first = max(id_base, next_game_id(read_games(spark, table)))
+    write_games(ingest_games(gathered_games(game_lines(lines)), first), table, covered_sources(lines))
+
+
+def refresh_games(spark: SparkSession, stored: DataFrame, lines: DataFrame, table: str) -> DataFrame:
+    """``stored`` with the archives in ``lines`` ingested anew.
+
+    Only the new games are written, to ``table``. Stored games of other archives are read
+    where they are.
     """
-    games = ingest_games(gathered_games(game_lines(lines)), next_game_id(spark, table))
-    write_games(spark, games, table, lines.select(source_name(F.col("source_file")).alias("source")))
+    ingest_lines(spark, lines, table, next_game_id(stored))
+    kept = stored.join(covered_sources(lines), "source", "left_anti")
+    return kept.unionByName(read_games(spark, table), allowMissingColumns=True)

@@ -28,7 +28,7 @@ from plyframe.plans.archives import upload_funnel as count_uploads
 from plyframe.plans import reports as R
 from plyframe.sources.archives import audit_archives
 from plyframe.session import checkpoint_dir
-from plyframe.sources.games_table import read_games, write_games
+from plyframe.sources.games_table import read_games
 from plyframe.sources.pgn_text import lines_from_table
 from plyframe.sources.tables import read_table
 
@@ -365,12 +365,9 @@ REFRESH_COLUMNS = ["game_id", "source", "site", "utc_date", "time_control_raw",
 
 
 def games_refresh(spark, base):
-    """Write the stored games as a table, then re-ingest the archive lines into it."""
-    table = scratch_folder(spark, "refresh")
-    stored = _games(spark, base)
-    write_games(spark, stored, table, stored.select("source"))
-    I.ingest_lines(spark, _lines(spark, base), table)
-    return read_games(spark, table).select(*REFRESH_COLUMNS)
+    """The stored games, with the archives of the line table ingested anew."""
+    refreshed = I.refresh_games(spark, _games(spark, base), _lines(spark, base), scratch_folder(spark, "refresh"))
+    return refreshed.select(*REFRESH_COLUMNS)
 
 
 def unique_games(spark, base):

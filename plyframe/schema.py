@@ -67,6 +67,9 @@ INGESTED_GAMES = T.StructType([
     T.StructField("average_accuracy", T.DoubleType()),
     T.StructField("avg_accuracy_white", T.DoubleType()),
     T.StructField("avg_accuracy_black", T.DoubleType()),
+    T.StructField("average_accuracy_per_move", T.ArrayType(T.DoubleType())),
+    T.StructField("avg_accuracy_per_move_white", T.ArrayType(T.DoubleType())),
+    T.StructField("avg_accuracy_per_move_black", T.ArrayType(T.DoubleType())),
     T.StructField("moves", MOVES),
     T.StructField("pgn_source", T.StringType()),
     T.StructField("source_file", T.StringType()),

@@ -17,16 +17,19 @@ def lines_from_table(df: DataFrame) -> DataFrame:
 
 
 def read_pgn_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read PGN files, plain or compressed (``.zst``, ``.gz``, ...), as lines.
+    """Read PGN files, plain or compressed (``.zst``, ``.gz``, ...), as lines; ``source_file`` is the path.
 
-    Plain files split across tasks; a compressed file is read by one task and
-    the splitter then spreads its lines. ``monotonically_increasing_id`` keeps
-    file order, which is all the splitter relies on.
+    Plain files split across tasks; a compressed file is read by one task and the splitter then
+    spreads its lines. A line's number is that of its split's first byte plus its place among the
+    task's lines. These are fewer than the bytes of a split that another one follows, so
+    numbers rise through a file. LF or CRLF ends a line, invalid UTF-8 becomes U+FFFD, and a
+    leading byte-order mark goes.
     """
-    raw = spark.read.text(paths if isinstance(paths, str) else list(paths))
-    pos = F.monotonically_increasing_id()
-    return (raw.select(F.col("_metadata.file_name").alias("source_file"),
-                       pos.alias("line_no"), F.regexp_replace("value", "\r$", "").alias("text"))
+    raw = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return (raw.select(F.col("_metadata.file_path").alias("source_file"),
+                       (F.col("_metadata.file_block_start") + place).alias("line_no"),
+                       F.regexp_replace(F.make_valid_utf8("value"), "\r$", "").alias("text"))
                .withColumn("line_id", F.col("line_no")))
 
 

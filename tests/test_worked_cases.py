@@ -254,7 +254,7 @@ def test_stopped_ingest_leaves_the_table_as_it_was(spark, tmp_path):
     stored = read_games(spark, table).withColumn("site", F.lit("new"))
     broken = stored.select("source").withColumn("source", F.raise_error(F.lit("stopped")).cast("string"))
     with pytest.raises(Exception, match="stopped"):
-        write_games(spark, stored, table, broken)
+        write_games(stored, table, broken)
     assert [r.site for r in read_games(spark, table).collect()] == ["g1"]
 
 
