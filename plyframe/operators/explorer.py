@@ -107,6 +107,17 @@ def with_kept_ancestors(nodes: DataFrame, keys: list[str]) -> DataFrame:
                              .select(*nodes.columns))
 
 
+def in_page_order(tree: DataFrame) -> DataFrame:
+    """Add ``order``: the ranks from the first move down to each node. Sorted by it, a node comes
+    right before its children. ``tree`` must hold all ancestors of its nodes."""
+    ranks = tree.select(*BUCKET, F.col("path").alias("_ancestor"), F.col("rank").alias("_rank"))
+    order = (tree.select(*BUCKET, "path", F.explode(F.transform(
+                 F.sequence(F.lit(1), F.size("path")), lambda k: F.slice("path", 1, k))).alias("_ancestor"))
+             .join(ranks, [*BUCKET, "_ancestor"]).groupBy(*NODE)
+             .agg(F.sort_array(F.collect_list(F.struct(F.size("_ancestor"), "_rank"))).alias("_ranks")))
+    return tree.join(order, NODE).withColumn("order", F.col("_ranks._rank")).drop("_ranks")
+
+
 def prune(nodes: DataFrame, min_games: int = 0) -> DataFrame:
     """Keep ranked nodes that pass and whose ancestors all pass."""
     passing = top_moves(nodes).where(F.col("count") >= min_games)

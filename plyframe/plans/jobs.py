@@ -408,6 +408,26 @@ def report_documents(spark, base):
     return R.report_documents(_games(spark, base), _families(spark, base))
 
 
+PUBLISHED = {
+    "popularity": {"group_unlisted": True, "min_games": 15, "top": 10},
+    "heatmap": {"group_unlisted": False, "include_unknown": True, "min_samples": 10, "top": 5},
+    "explorer": {"max_depth": 4, "min_games": 20},
+}
+
+
+def publish_reports(spark, base):
+    """Publish the three reports with chosen limits, and list every entry of the written documents."""
+    games = _games(spark, base)
+    folders = R.publish_reports(games, _families(spark, base), PUBLISHED, scratch_folder(spark, "published"))
+    entries = {"popularity": R.popularity_entries, "heatmap": R.heatmap_entries,
+               "explorer": lambda buckets: R.explorer_entries(buckets, PUBLISHED["explorer"]["max_depth"])}
+    listed = [entries[name](R.read_document(spark, path)).select(
+        F.lit(R.TITLES[name]).alias("report"), F.lit(path.split("/")[-1].rpartition("_")[0]).alias("document"),
+        "time_control", "rating_bracket", "entry", "color", "position", "count", "rates")
+        for name, path in folders.items()]
+    return listed[0].unionByName(listed[1]).unionByName(listed[2])
+
+
 def run_reports(spark, base):
     """Run the three reports by name, export them, and read the exported records back."""
     folders = R.run_reports(spark, _games(spark, base), _families(spark, base),
