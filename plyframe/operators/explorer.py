@@ -1,73 +1,62 @@
 """Opening explorer: a pruned tree of the most played move sequences per bucket.
 
-A node is a move sequence (a path); transpositions stay apart. Each game
-contributes one row per prefix of its moves up to ``max_depth``, and a single
-aggregation (partial on the map side, so the hot root moves never pile up in
-one task) gives every node's count and outcomes. Siblings are ranked by
-count; a node is kept when it and all its ancestors pass the rank limit,
-which one join checks for all depths.
+A node is a move sequence (a path); transpositions stay apart. The tree grows a few levels
+at a time: only games that follow a kept line are counted for its next moves, siblings are
+ranked by count, and those within the limit are kept. Counts are summed in every task
+before they are exchanged, so the hot root moves never pile up in one task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plyframe.functions.openings import strip_ws
+from plyframe.functions.openings import opening_variant, strip_ws
 from plyframe.functions.rounding import ratio_half_up
 from plyframe.operators.games import classify, label_openings
-from plyframe.session import cut_lineage
+from plyframe.session import cut_lineage, written_table
 
 BUCKET = ["time_control", "rating_bracket"]
 NODE = [*BUCKET, "path"]
 
 
 def _prefixes(moves: Column, max_depth: int) -> Column:
+    """The first 1, 2, ... ``max_depth`` of ``moves``, an array of their names."""
     n = F.least(F.size(moves), F.lit(max_depth))
-    return F.when(n >= 1, F.transform(
-        F.sequence(F.lit(1), n),
-        lambda k: F.transform(F.slice(moves, 1, k), lambda m: m["move"]))).otherwise(F.array())
+    return F.when(n >= 1, F.transform(F.sequence(F.lit(1), n), lambda k: F.slice(moves, 1, k))).otherwise(F.array())
 
 
 def explorer_games(games: DataFrame) -> DataFrame:
-    """Every game with its explorer bucket; all time controls count."""
+    """Every game with its explorer bucket and the names of its moves; all time controls count."""
     g = label_openings(classify(games.select(
-        "time_control_raw", "white_elo", "black_elo", "result_raw", "opening", "moves")))
+        "time_control_raw", "white_elo", "black_elo", "result_raw", "opening", F.col("moves.move").alias("moves"))))
     return g.select(F.lower("time_control").alias("time_control"),
                     F.col("explorer_bracket").alias("rating_bracket"),
                     "result_value", "family_explorer", "opening", "moves")
 
 
-def line_stats(games: DataFrame, max_depth: int = 8, with_names: bool = False) -> DataFrame:
-    """Count and outcome rates of every path of 1 to ``max_depth`` moves per bucket.
-
-    With ``with_names`` each node also gets the most frequent family and full
-    opening name of its games (ties to the smallest, nulls ignored).
-    """
-    g = explorer_games(games)
-    paths = g.select(*BUCKET, "result_value", "family_explorer", "opening",
-                     F.explode(_prefixes(F.col("moves"), max_depth)).alias("path"))
-    aggs = [F.count(F.lit(1)).alias("count"),
+def _outcomes() -> list[Column]:
+    return [F.count(F.lit(1)).alias("count"),
             F.count_if(F.col("result_value") == 1).alias("_w"),
             F.count_if(F.col("result_value") == 0).alias("_d"),
             F.count_if(F.col("result_value") == -1).alias("_b")]
-    if with_names:
-        aggs += [F.mode("family_explorer", deterministic=True).alias("name"),
-                 F.mode("opening", deterministic=True).alias("_full")]
-    nodes = paths.groupBy(*NODE).agg(*aggs)
-    out = nodes.select(
-        *NODE, (F.size("path") - 1).alias("depth"), F.element_at("path", -1).alias("move"),
-        "count",
+
+
+def _with_rates(nodes: DataFrame, *more: str) -> DataFrame:
+    return nodes.select(
+        *NODE, (F.size("path") - 1).alias("depth"), F.element_at("path", -1).alias("move"), "count",
         ratio_half_up(F.col("_w"), F.col("count"), 3).alias("white_rate"),
         ratio_half_up(F.col("_d"), F.col("count"), 3).alias("draw_rate"),
-        ratio_half_up(F.col("_b"), F.col("count"), 3).alias("black_rate"),
-        *([F.col("name"), variant_of(F.col("_full")).alias("variant")] if with_names else []))
-    return out
+        ratio_half_up(F.col("_b"), F.col("count"), 3).alias("black_rate"), *more)
 
 
-def variant_of(opening: Column) -> Column:
-    after = F.regexp_extract(opening, r"(?s)^[^:]*:(.*)$", 1)
-    return F.when(F.coalesce(F.instr(opening, ":"), F.lit(0)) > 0, strip_ws(after)).otherwise("")
+def line_stats(games: DataFrame, max_depth: int = 8) -> DataFrame:
+    """Count and outcome rates of every path of 1 to ``max_depth`` moves per bucket."""
+    paths = explorer_games(games).select(
+        *BUCKET, "result_value", F.explode(_prefixes(F.col("moves"), max_depth)).alias("path"))
+    return _with_rates(paths.groupBy(*NODE).agg(*_outcomes()))
 
 
 def rank_siblings(nodes: DataFrame) -> DataFrame:
@@ -89,22 +78,22 @@ def top_moves(nodes: DataFrame, wide: int = 10, narrow: int = 3) -> DataFrame:
                         & (F.col("rank") <= rank_limit(F.col("depth"), wide, narrow)))
 
 
-def with_kept_ancestors(nodes: DataFrame, keys: list[str]) -> DataFrame:
+def with_kept_ancestors(nodes: DataFrame, keys: list[str], above: int = 0) -> DataFrame:
     """Nodes all of whose ancestors are in ``nodes`` too, whatever the depth of the tree.
 
     ``keys`` tell trees apart. Each node looks its ancestors up in one join, and stays if
-    it found as many as its path is long.
+    it found as many as its path is long. Ancestors of up to ``above`` moves are taken as kept.
     """
     held = nodes.select(*keys, F.col("path").alias("_ancestor"))
-    found = (nodes.where(F.size("path") > 1)
+    deeper = F.size("path") > above + 1
+    found = (nodes.where(deeper)
              .select(*keys, "path", F.explode(F.transform(
-                 F.sequence(F.lit(1), F.size("path") - 1), lambda k: F.slice("path", 1, k))).alias("_ancestor"))
+                 F.sequence(F.lit(above + 1), F.size("path") - 1), lambda k: F.slice("path", 1, k))).alias("_ancestor"))
              .join(held, [*keys, "_ancestor"], "left_semi")
              .groupBy(*keys, "path").agg(F.count(F.lit(1)).alias("_found"))
-             .where(F.col("_found") == F.size("path") - 1))
-    first = nodes.where(F.size("path") == 1)
-    return first.unionByName(nodes.where(F.size("path") > 1).join(found, [*keys, "path"], "left_semi")
-                             .select(*nodes.columns))
+             .where(F.col("_found") == F.size("path") - 1 - above))
+    return nodes.where(~deeper).unionByName(
+        nodes.where(deeper).join(found, [*keys, "path"], "left_semi").select(*nodes.columns))
 
 
 def in_page_order(tree: DataFrame) -> DataFrame:
@@ -118,24 +107,50 @@ def in_page_order(tree: DataFrame) -> DataFrame:
     return tree.join(order, NODE).withColumn("order", F.col("_ranks._rank")).drop("_ranks")
 
 
-def prune(nodes: DataFrame, min_games: int = 0) -> DataFrame:
-    """Keep ranked nodes that pass and whose ancestors all pass."""
-    passing = top_moves(nodes).where(F.col("count") >= min_games)
-    return with_kept_ancestors(cut_lineage(passing), BUCKET)
+def _grown(lines: DataFrame, max_depth: int, min_games: int, levels: int = 4) -> DataFrame:
+    """The kept nodes, ``levels`` of the tree at a time, each time from the kept lines alone."""
+    bands: list[DataFrame] = []
+    for above in range(0, max_depth, levels):
+        games = lines.where(F.size("moves") > above)
+        if bands:
+            ends = bands[-1].where(F.size("path") == above).select(*BUCKET, F.col("path").alias("_above"))
+            games = (games.withColumn("_above", F.slice("moves", 1, above))
+                     .join(ends, [*BUCKET, "_above"], "left_semi"))
+        longer = F.filter(_prefixes(F.col("moves"), min(above + levels, max_depth)), lambda p: F.size(p) > above)
+        nodes = games.select(*BUCKET, "result_value", F.explode(longer).alias("path")).groupBy(*NODE).agg(*_outcomes())
+        nodes = nodes.withColumn("depth", F.size("path") - 1).withColumn("move", F.element_at("path", -1))
+        passing = written_table(top_moves(nodes).where(F.col("count") >= min_games))
+        kept = with_kept_ancestors(passing, BUCKET, above)
+        bands.append(written_table(kept) if above + levels < max_depth else kept)
+    return _with_rates(reduce(DataFrame.unionByName, bands), "rank")
+
+
+def _first_moves(games: DataFrame, max_depth: int, *more: str) -> DataFrame:
+    return written_table(explorer_games(games).select(
+        *BUCKET, "result_value", F.slice("moves", 1, max_depth).alias("moves"), *more))
 
 
 def opening_explorer(games: DataFrame, max_depth: int = 8, min_games: int = 0) -> DataFrame:
-    """The explorer report: kept nodes with outcomes, rank, family name and variant."""
-    nodes = line_stats(games, max_depth, with_names=True)
-    return prune(nodes, min_games).select(
-        *NODE, "depth", "move", "count", "white_rate", "draw_rate", "black_rate", "rank",
-        "name", "variant")
+    """The explorer report: kept nodes with outcomes, rank, family name and variant.
+
+    Names are the most frequent family and full opening name of a node's games (ties to the
+    smallest, nulls ignored), counted for kept nodes alone.
+    """
+    lines = _first_moves(games, max_depth, "family_explorer", "opening")
+    nodes = written_table(_grown(lines, max_depth, min_games))
+    names = (lines.select(*BUCKET, "family_explorer", "opening",
+                          F.explode(_prefixes(F.col("moves"), max_depth)).alias("path"))
+             .join(nodes.select(*NODE), NODE, "left_semi").groupBy(*NODE)
+             .agg(F.mode("family_explorer", deterministic=True).alias("name"),
+                  F.mode("opening", deterministic=True).alias("_full")))
+    return nodes.join(names, NODE).select(
+        *NODE, "depth", "move", "count", "white_rate", "draw_rate", "black_rate", "rank", "name",
+        F.coalesce(opening_variant(F.col("_full")), F.lit("")).alias("variant"))
 
 
 def opening_tree(games: DataFrame, max_depth: int = 12, min_games: int = 20) -> DataFrame:
     """A deeper tree: up to ``max_depth`` moves, nodes of at least ``min_games`` games."""
-    nodes = line_stats(games, max_depth)
-    return prune(nodes, min_games).select(
+    return _grown(_first_moves(games, max_depth), max_depth, min_games).select(
         *NODE, "depth", "move", "count", "white_rate", "draw_rate", "black_rate", "rank")
 
 
