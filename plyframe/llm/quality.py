@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyframe.llm.learning import held_out, sampled_keys
@@ -60,10 +60,10 @@ class BradleyTerry:
     def strength(self, features: np.ndarray) -> np.ndarray:
         return ((features - self.centre) / self.spread).clip(-8, 8) @ self.weights
 
-    def score(self, features: np.ndarray) -> np.ndarray:
-        """Strengths on a scale from 0 to 1 that puts the threshold at ``THRESHOLD``."""
-        shift = math.log(THRESHOLD / (1 - THRESHOLD))
-        return 1 / (1 + np.exp(-(self.strength(features) - self.cut + shift).clip(-500, 500)))
+    def score(self, strength: Column) -> Column:
+        """A strength on a scale from 0 to 1 that puts the threshold at ``THRESHOLD``."""
+        shift = math.log(THRESHOLD / (1 - THRESHOLD)) - self.cut
+        return 1 / (1 + F.exp(-F.greatest(F.lit(-500.0), F.least(F.lit(500.0), strength + shift))))
 
 
 def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = 60_000, decay: float = 1e-4,
@@ -85,31 +85,34 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = 60_000,
     return BradleyTerry(centre, spread, weights, 0.0)
 
 
-def threshold_strength(labelled: DataFrame, model: BradleyTerry) -> float:
-    """The strength below which as many of the ``labelled`` texts (good, text) lie as are bad."""
+def text_strength(model: BradleyTerry, text: str = "text") -> Column:
+    """The strength of each whole text; a null text has that of an empty one."""
     def run(texts: pd.Series) -> pd.Series:
         features = [text_features(t) for t in texts.fillna("")]
         return pd.Series(model.strength(np.array(features, float)) if features else [], dtype=float)
 
-    strengths = written(labelled.select("good", F.pandas_udf(run, "double")("text").alias("strength")))
-    n, bad = strengths.agg(F.count("*"), F.count_if(~F.col("good"))).first()
+    return F.pandas_udf(run, "double")(F.col(text))
+
+
+def threshold_strength(strengths: DataFrame, labels: DataFrame) -> float:
+    """The strength below which as many labelled documents lie as are bad.
+
+    ``strengths`` has ``key, strength`` of every document, ``labels`` has ``key, good``.
+    """
+    known = written(labels.join(strengths, "key").select("good", "strength"))
+    n, bad = known.agg(F.count("*"), F.count_if(~F.col("good"))).first()
     if not n:
         return 0.0
     # Halfway between the last strength at the bad documents' share and the next one.
     around = [min(max(rank, 0.5), n - 0.5) / n for rank in (bad - 0.5, bad + 0.5)]
-    edges = strengths.agg(F.percentile_approx("strength", around, 100_000)).first()[0]
+    edges = known.agg(F.percentile_approx("strength", around, 100_000)).first()[0]
     return sum(edges) / 2
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4_000, key: str = "doc_id",
-                  text: str = "text", label: str = "quality") -> BradleyTerry:
-    """Fit on up to ``per_label`` labelled documents of each label; all of them set the threshold.
-
-    Held-out documents and rows with a null label are never used. Without documents of both
-    labels all strengths are equal.
-    """
-    known = labels.where(~held_out(key) & F.col(label).isNotNull())
-    sample = sampled_keys(known, label, per_label, key)
+def learn_preferences(docs: DataFrame, labels: DataFrame, per_label: int = 4_000, key: str = "doc_id",
+                      text: str = "text", label: str = "quality") -> BradleyTerry:
+    """Fit on up to ``per_label`` labelled documents of each label. Without both labels all strengths are equal."""
+    sample = sampled_keys(labels, label, per_label, key)
     wanted = docs.sparkSession.createDataFrame(sample, "_key long, _label int")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,26 +125,27 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4_000, ke
             .mapInPandas(run, "label int, features array<double>").collect())
     width = len(text_features(""))
     features = np.array([r["features"] for r in rows], float).reshape(-1, width)
-    good = np.array([r["label"] == 1 for r in rows], bool)
-    model = fit_preferences(features, good)
-    labelled = (docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
-                .join(known.select(F.col(key).alias("_key"), (F.col(label) == 1).alias("good")), "_key"))
-    return replace(model, cut=threshold_strength(labelled, model))
+    return fit_preferences(features, np.array([r["label"] == 1 for r in rows], bool))
 
 
-def score_quality(docs: DataFrame, model: BradleyTerry, text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` for each whole text; a null text is scored like an empty one."""
-    def run(texts: pd.Series) -> pd.Series:
-        features = [text_features(t) for t in texts.fillna("")]
-        return pd.Series(model.score(np.array(features, float)) if features else [], dtype=float)
+def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4_000, key: str = "doc_id",
+                  text: str = "text", label: str = "quality") -> DataFrame:
+    """``key`` and ``score`` of every document, learnt from ``labels``.
 
-    return docs.withColumn("score", F.pandas_udf(run, "double")(F.col(text)))
+    A sample of ``per_label`` documents of each label sets the weights, all labelled documents set
+    the threshold. Held-out documents and rows with a null label are never used. Every text is
+    read once for its strength; after that only strengths move.
+    """
+    known = labels.where(~held_out(key) & F.col(label).isNotNull())
+    model = learn_preferences(docs, known, per_label, key, text, label)
+    strengths = written(docs.select(F.col(key).alias("key"), text_strength(model, text).alias("strength")))
+    cut = threshold_strength(strengths, known.select(F.col(key).alias("key"), (F.col(label) == 1).alias("good")))
+    return strengths.select(F.col("key").alias(key), replace(model, cut=cut).score(F.col("strength")).alias("score"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quality score for every document, learnt from labelled documents that are not held out."""
     docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
-    labels = read_columns(spark, sf_dir, "labels", "doc_id", "quality")
-    scored = score_quality(docs, learn_quality(docs, labels))
+    scored = score_quality(docs, read_columns(spark, sf_dir, "labels", "doc_id", "quality"))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

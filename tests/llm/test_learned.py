@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from plyframe.llm.language_id import document_languages, identify_language
 from plyframe.llm.main_text import LEAST, extract_main_text
-from plyframe.llm.quality import THRESHOLD, document_quality, learn_quality, score_quality
+from plyframe.llm.quality import THRESHOLD, document_quality, score_quality
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -28,8 +28,8 @@ def test_quality_of_held_out_documents(spark, sf001):
 def test_the_quality_threshold_follows_all_labels(spark):
     rows = [(i, "word " * (i % 37) + "x|<" * (i % 11 + (i % 10 == 0)), int(i % 10 > 0)) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = learn_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"), per_label=20)
-    low = score_quality(docs, model).agg(F.avg((F.col("score") < THRESHOLD).cast("int"))).first()[0]
+    scored = score_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"), per_label=20)
+    low = scored.agg(F.avg((F.col("score") < THRESHOLD).cast("int"))).first()[0]
     assert 0.05 < low < 0.17  # a tenth of the labels is bad, half of the sample
 
 
