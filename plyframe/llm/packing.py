@@ -187,6 +187,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
                 sequence += len(whole_keys)
         if keys:
             yield packed(keys, waiting, pack_items(waiting[1].tolist(), capacity))
+        _word_ids.cache_clear()  # the process may serve other jobs next
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
