@@ -13,7 +13,6 @@ All segments of a batch of texts are parsed side by side, one letter at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -122,9 +121,15 @@ class CrossParser:
         return rates, letters
 
 
-@lru_cache(maxsize=1)
+_parsers: dict[tuple[tuple[str, str], ...], CrossParser] = {}
+
+
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(dict(samples))
+    """The parser of these samples, built once per process. An earlier one is freed before it is built."""
+    if samples not in _parsers:
+        _parsers.clear()
+        _parsers[samples] = CrossParser(dict(samples))
+    return _parsers[samples]
 
 
 def language_samples(docs: DataFrame, texts_per_language: int = 30, longest: int = 3_000,
