@@ -17,6 +17,7 @@ from plyframe.functions.openings import strip_ws
 from plyframe.operators.dims import listed_families
 from plyframe.operators.popularity import BUCKET, popularity_games
 from plyframe.schema import POSITION_QUERIES, STORED_GAMES
+from plyframe.sources.landed import landed_rows
 
 
 def _overwrite(output: str):
@@ -45,11 +46,10 @@ def popularity_counts(games: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def start_popularity(spark: SparkSession, landing: str, families: DataFrame, output: str,
-                     checkpoint: str, files_per_batch: int = 1,
+                     checkpoint: str, files_per_batch: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
     """Keep popularity counts current over games-table files landing in ``landing``."""
-    games = (spark.readStream.schema(STORED_GAMES)
-             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    games = landed_rows(spark, landing, STORED_GAMES, files_per_batch)
     return _start(popularity_counts(games, families), output, checkpoint, available_now)
 
 
@@ -64,9 +64,8 @@ def request_counts(queries: DataFrame, watermark: str | None = None) -> DataFram
 
 
 def start_request_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                         files_per_batch: int = 1, watermark: str | None = None,
+                         files_per_batch: int | None = None, watermark: str | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Count report requests per hour over request files landing in ``landing``."""
-    queries = (spark.readStream.schema(POSITION_QUERIES)
-               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    queries = landed_rows(spark, landing, POSITION_QUERIES, files_per_batch)
     return _start(request_counts(queries, watermark), output, checkpoint, available_now)
