@@ -35,7 +35,7 @@ BANDS, ROWS = 24, 4
 TOLERANCE = 1e-6
 _STEPS = (16, 32, 64, BANDS * ROWS)
 #: Documents of a part of a bucket, and of a cluster.
-_BUCKET_PART, _CLUSTER_PART = 1000, 250
+_BUCKET_PART, _CLUSTER_PART = 4000, 500
 
 _rng = np.random.default_rng(11)
 _FLIP = _rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -149,14 +149,22 @@ def _with_end(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
-def _labels(linked: np.ndarray) -> np.ndarray:
-    """The smallest member that each one hangs together with, from a symmetric matrix of links."""
-    n = len(linked)
-    labels, before = np.arange(n), None
-    while before is None or (labels != before).any():
-        before = labels
-        labels = np.minimum(labels, np.where(linked, labels, n).min(axis=1))
-        labels = labels[labels]
+def hung_together(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The smallest member that each of ``n`` members hangs together with.
+
+    ``near(one, rest)`` returns those of ``rest`` that are linked to ``one``. Only members that
+    hang on nothing yet are asked for, so a group of near copies takes few comparisons.
+    """
+    labels, rest = np.arange(n), np.arange(n)
+    while len(rest):
+        first, rest = rest[0], rest[1:]
+        waiting = [first]
+        while waiting and len(rest):
+            found = near(waiting.pop(), rest)
+            if len(found):
+                labels[found] = first
+                waiting.extend(found.tolist())
+                rest = np.setdiff1d(rest, found, assume_unique=True)
     return labels
 
 
@@ -164,26 +172,21 @@ def _clusters(sketches: DataFrame, threshold: float) -> DataFrame:
     """Edges (u, v) that hold together all documents whose pairs survive the pruning."""
     needed = [least_matches(n, threshold) for n in _STEPS]
 
-    def survivors(one: np.ndarray, rest: np.ndarray) -> np.ndarray:
-        alive, matches, done = np.arange(len(rest)), np.zeros(len(rest), np.int64), 0
-        for step, least in zip(_STEPS, needed, strict=True):
-            matches = matches + (rest[alive, done:step] == one[done:step]).sum(axis=1)
-            keep = matches >= least
-            alive, matches, done = alive[keep], matches[keep], step
-        return alive
-
     def work(block: pd.DataFrame) -> tuple | None:
         if len(block) < 2:
             return None
         keys, values = block["key"].to_numpy(), _unpacked(block["sketch"])
-        first = survivors(values[0], values)
-        if len(first) == len(keys):
-            labels = np.zeros(len(keys), np.int64)
-        else:
-            linked = np.zeros((len(keys), len(keys)), bool)
-            for i, value in enumerate(values):
-                linked[i, survivors(value, values)] = True
-            labels = _labels(linked)
+        steps = [np.ascontiguousarray(part) for part in np.split(values, _STEPS[:-1], axis=1)]
+
+        def survivors(one: int, rest: np.ndarray) -> np.ndarray:
+            matches = np.zeros(len(rest), np.int64)
+            for part, least in zip(steps, needed, strict=True):
+                matches = matches + (part[rest] == part[one]).sum(axis=1)
+                keep = matches >= least
+                rest, matches = rest[keep], matches[keep]
+            return rest
+
+        labels = hung_together(len(keys), survivors)
         hangs = labels != np.arange(len(keys))
         return (keys[hangs], keys[labels[hangs]], np.zeros(hangs.sum(), np.int64)) if hangs.any() else None
 
@@ -194,32 +197,50 @@ def _clusters(sketches: DataFrame, threshold: float) -> DataFrame:
     return blocks.mapInPandas(_by_block("bucket", work), "u long, v long, links long").select("u", "v")
 
 
+def _shingled(texts: DataFrame, size: int) -> DataFrame:
+    """(key, cluster, shingles): each text's set as bytes, so that no block has to split it again."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = frame["text"].tolist()
+            for start, end in batches(rows):
+                yield pd.DataFrame({
+                    "key": frame["key"].iloc[start:end], "cluster": frame["cluster"].iloc[start:end],
+                    "shingles": [s.tobytes() for s in shingle_sets(rows[start:end], size)]})
+
+    return texts.select("key", "cluster", "text").mapInPandas(run, "key long, cluster long, shingles binary")
+
+
 def _verified(texts: DataFrame, sizes: DataFrame, size: int, threshold: float) -> DataFrame:
     """(u, v, links): each document's exact links inside a block, and the least one it hangs with."""
     def work(block: pd.DataFrame) -> tuple:
         keys, part = block["key"].to_numpy(), block["part"].to_numpy()
-        sets = shingle_sets(block["text"].tolist(), size)
-        sizes = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), sizes)
-        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        sizes = block["shingles"].str.len().to_numpy() // 8
+        owner = np.repeat(np.arange(len(keys)), sizes)
+        _, column, count = np.unique(np.frombuffer(b"".join(block["shingles"]), np.uint64),
+                                     return_inverse=True, return_counts=True)
         useful = count[column] > 1  # what one document alone holds is in no intersection
         owner, column = owner[useful], (np.cumsum(count > 1) - 1)[column[useful]]
         order = np.argsort(column, kind="stable")
         owner, column = owner[order], column[order]
-        common = np.zeros((len(sets), len(sets)), np.float32)
-        width = 8192
-        for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-            a, b = np.searchsorted(column, [low, low + width])
-            holds = np.zeros((len(sets), width), np.float32)
+        # Pairs inside a part meet in its own block, so here each row of one part meets the other's.
+        one, other = (np.flatnonzero(part == block[side].iat[0]) for side in ("low", "high"))
+        common = np.zeros((len(one), len(other)), np.float32)
+        n_columns = int(column[-1]) + 1 if len(column) else 0
+        for low in range(0, n_columns, 2048):
+            high = min(low + 2048, n_columns)
+            a, b = np.searchsorted(column, [low, high])
+            holds = np.zeros((len(keys), high - low), np.float32)
             holds[owner[a:b], column[a:b] - low] = 1
-            common += holds @ holds.T
-        linked = common >= threshold * (sizes[:, None] + sizes - common) - 1e-3
+            common += holds[one] @ holds[other].T
+        reached = common >= threshold * (sizes[one][:, None] + sizes[other] - common) - 1e-3
+        linked = np.zeros((len(keys), len(keys)), bool)
+        linked[np.ix_(one, other)] = reached
+        linked[np.ix_(other, one)] = reached.T
         np.fill_diagonal(linked, False)
-        if block["low"].iat[0] != block["high"].iat[0]:  # pairs inside a part meet in its own block
-            linked &= part[:, None] != part
-        return keys, keys[_labels(linked)], linked.sum(axis=1)
+        labels = hung_together(len(keys), lambda i, rest: rest[linked[i, rest]])
+        return keys, keys[labels], linked.sum(axis=1)
 
-    blocks = _in_blocks(texts, sizes, "cluster", _CLUSTER_PART)
+    blocks = _in_blocks(_shingled(texts, size), sizes, "cluster", _CLUSTER_PART)
     return blocks.mapInPandas(_by_block("cluster", work), "u long, v long, links long")
 
 

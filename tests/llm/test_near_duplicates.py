@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from plyframe.llm import near_duplicates as nd
@@ -49,6 +50,19 @@ def test_matches_all_pairs(spark, monkeypatch, part):
     assert {tuple(r) for r in nd.near_duplicates(docs.repartition(3)).collect()} == expected(rows)
 
 
+def test_near_copies_are_not_all_compared_with_each_other():
+    compared = []
+
+    def near(one, rest):
+        compared.append(len(rest))
+        return rest[(rest % 2 == one % 2) & ((one < 2) | (rest > 990))]
+
+    assert nd.hung_together(1000, near).tolist() == [i % 2 for i in range(1000)]
+    assert sum(compared) < 1000 * 1000 / 3
+    chain = nd.hung_together(50, lambda one, rest: rest[np.abs(rest - one) == 1])
+    assert not chain.any()
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)]
     got = connected_components(spark.createDataFrame(edges, "u long, v long")).distinct().collect()
