@@ -64,7 +64,6 @@ class WordEncoder(dict):
             self.priority[pair] = order
             self.made.setdefault(self.ids[left + right], (order, *pair))
         self.apart: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether encoding leaves these two tokens side by side.
@@ -154,13 +153,6 @@ class WordEncoder(dict):
             out[i].append(piece)
         return out
 
-    def _learn_pieces(self, cut: list[list[str]]) -> None:
-        new = set(chain.from_iterable(cut)) - self.pieces.keys()
-        if len(self.pieces) + len(new) > REMEMBERED:
-            self.pieces.clear()
-            new = set(chain.from_iterable(cut))
-        self.pieces.update(self.encode_pieces(new))
-
     def learn(self, words: Iterable[str]) -> None:
         """Add the encodings of new words."""
         plain, others = [], []
@@ -168,12 +160,9 @@ class WordEncoder(dict):
             (others if self.specials.search(word) else plain).append(word)
         parts = [[p for p in self.specials.split(word) if p] for word in others]
         plain += {p for held in parts for p in held} - self.special.keys() - set(plain)
-        if not plain:
-            cut = []
-        else:
-            cut = self._pieces(plain)
-            self._learn_pieces(cut)
-        of_piece = self.pieces.__getitem__
+        cut = self._pieces(plain) if plain else []
+        # Words are remembered; pieces aren't, since most are words too and would be held twice.
+        of_piece = self.encode_pieces(set(chain.from_iterable(cut))).__getitem__
         self.update(zip(plain, [of_piece(c[0]) if len(c) == 1 else b"".join(map(of_piece, c)) for c in cut],
                         strict=True))
         for word, held in zip(others, parts, strict=True):
