@@ -6,6 +6,9 @@ same columns; the last returns the pieces of the packed windows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,23 @@ from plyframe.sources.tables import read_table
 
 #: Phrases per letter from which a text is in none of the known languages.
 FOREIGN = 0.8
+#: Bytes of rows that pass to Python at once.
+BATCH_BYTES = 4 << 20
+
+
+def _in_bounds(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A stage that holds little in memory and leaves no shuffle files to the next.
+
+    Whole texts pass to Python a few megabytes at a time, whatever their length, and what was shuffled
+    for a table is deleted once it is written. The session keeps both settings, as what a stage
+    returns is computed later.
+    """
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+        return stage(spark, docs, sf_dir)
+    return run
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -33,6 +53,7 @@ def _restored(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame
     return found.select(*[own.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
+@_in_bounds
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those that no known language explains."""
     found = identify_language(_set_aside(docs), language_samples(docs))
@@ -40,6 +61,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _restored(found.where(known), docs)
 
 
+@_in_bounds
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near-duplicates, of those with the smallest id.
 
@@ -53,12 +75,14 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
+@_in_bounds
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that an earlier document holds; documents of nothing else go."""
     found = without_repeats(_set_aside(docs)).where("n_removed = 0 or kept <> ''")
     return _restored(found, docs, text=F.col("kept"), n_chars=F.length("kept").cast("long"))
 
 
+@_in_bounds
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark, or nearly one."""
     benchmark = read_columns(spark, sf_dir, "benchmark", "item_id", "text")
@@ -66,6 +90,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _restored(found.where((F.size("hits") == 0) & (F.size("near_items") == 0)), docs)
 
 
+@_in_bounds
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into windows of 2048 tokens."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))

@@ -6,7 +6,7 @@ needs per letter, which estimates the cross-entropy of the text under that sampl
 The language with the fewest phrases wins.
 
 Each sample is indexed by a suffix automaton, in which a phrase ends where no
-transition leads on. The automata are small and built once in every task's process.
+transition leads on. The automata are small, built once in every task and freed at its end.
 All segments of a batch of texts are parsed side by side, one letter at a time.
 """
 
@@ -121,17 +121,6 @@ class CrossParser:
         return rates, letters
 
 
-_parsers: dict[tuple[tuple[str, str], ...], CrossParser] = {}
-
-
-def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    """The parser of these samples, built once per process. An earlier one is freed before it is built."""
-    if samples not in _parsers:
-        _parsers.clear()
-        _parsers[samples] = CrossParser(dict(samples))
-    return _parsers[samples]
-
-
 def language_samples(docs: DataFrame, texts_per_language: int = 30, longest: int = 3_000,
                      key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, str]:
     """Text to learn each language from: a bounded sample of whole labelled texts.
@@ -156,10 +145,8 @@ def identify_language(docs: DataFrame, samples: dict[str, str], text: str = "tex
     below the runner-up's, from 0 (a tie, which goes to the first name) to 1. A text that is null
     or has no letter is ``und`` with score 0, and so is every text if there is no sample.
     """
-    given = tuple(sorted(samples.items()))
-
     def run(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        parser = _parser(given) if given else None
+        parser = CrossParser(samples) if samples else None  # freed with the task: the process serves other stages next
         for column in frames:
             texts = column.fillna("").tolist()
             out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "phrase_rate": 1.0},

@@ -36,6 +36,8 @@ TOLERANCE = 1e-6
 _STEPS = (16, 32, 64, BANDS * ROWS)
 #: Documents of a part of a bucket, and of a cluster.
 _BUCKET_PART, _CLUSTER_PART = 4000, 500
+#: Characters whose words are hashed at once; the arrays hold some forty bytes for each.
+_AT_ONCE = 500_000
 
 _rng = np.random.default_rng(11)
 _FLIP = _rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -72,7 +74,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts, keys = frame["text"].tolist(), frame["key"].to_numpy()
-            for start, end in batches(texts):
+            for start, end in batches(texts, _AT_ONCE):
                 sets = shingle_sets(texts[start:end], size)
                 filled = np.array([i for i, s in enumerate(sets) if len(s)], np.int64)
                 if not len(filled):
@@ -202,7 +204,7 @@ def _shingled(texts: DataFrame, size: int) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = frame["text"].tolist()
-            for start, end in batches(rows):
+            for start, end in batches(rows, _AT_ONCE):
                 yield pd.DataFrame({
                     "key": frame["key"].iloc[start:end], "cluster": frame["cluster"].iloc[start:end],
                     "shingles": [s.tobytes() for s in shingle_sets(rows[start:end], size)]})

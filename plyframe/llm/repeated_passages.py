@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plyframe.llm.tables import read_columns
+from plyframe.llm.tables import read_columns, written
 from plyframe.llm.words import WHITE, Words, batches, split_words, window_hashes
 
 _SHORTEST = 7  # words of the first level's runs, at most
@@ -128,19 +128,20 @@ def _each_key(rows: DataFrame, *more: str) -> DataFrame:
 def removable_windows(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """Per key with any: short hashes of its windows that also start under a smaller key.
 
-    ``docs`` has the columns ``key`` (long) and ``text``.
+    ``docs`` has the columns ``key`` (long) and ``text``. Each level is written, so that what was
+    shuffled for it is not needed, and can be deleted, while the next one runs.
     """
     *levels, last = level_lengths(min_words)
     found, before, same = docs, None, Window.partitionBy("hash")
     for length in levels:
         documents = F.sum(F.coalesce(F.array_size("others"), F.lit(0)) + 1).over(same)
         repeated = _anchors_at(found, length, before, min_words).withColumn("n", documents).where("n > 1")
-        passed = _each_key(repeated).groupBy("key").agg(F.collect_set("hash").alias("hashes"))
+        passed = written(_each_key(repeated).groupBy("key").agg(F.collect_set("hash").alias("hashes")))
         found, before = docs.join(passed, "key", "left"), length
     windows = _anchors_at(found, last, before, min_words).withColumn("first", F.min("key").over(same))
     later = _each_key(windows.where("key > first or others is not null"), "first").where("key > first")
-    return (later.select("key", F.shiftrightunsigned("hash", 16).alias("hash"))
-            .groupBy("key").agg(F.collect_set("hash").alias("hashes")))
+    return written(later.select("key", F.shiftrightunsigned("hash", 16).alias("hash"))
+                   .groupBy("key").agg(F.collect_set("hash").alias("hashes")))
 
 
 def without_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id",

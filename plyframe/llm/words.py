@@ -31,7 +31,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     """base^0 ... base^(n-1) modulo 2^64."""
     out = np.full(n, base, np.uint64)
     out[:1] = 1
-    return np.multiply.accumulate(out)
+    return np.multiply.accumulate(out, out=out)
 
 
 _BYTE_VALUE = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -64,9 +64,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        powers = _powers(_BYTE_BASE, len(self.data) + 1)
+        values = _BYTE_VALUE[self.data]
+        values *= _powers(_BYTE_BASE, len(self.data))
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[self.data] * powers[:-1], out=sums[1:])
+        np.cumsum(values, out=sums[1:])
+        del values  # these arrays hold eight times the text
         back = _powers(_inverse(_BYTE_BASE), len(self.data) + 1)
         return mixed((sums[self.end] - sums[self.start]) * back[self.start])
 

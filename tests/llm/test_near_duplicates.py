@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from plyframe.llm import near_duplicates as nd
 from plyframe.llm.components import connected_components
+from plyframe.llm.words import SIGNS, split_words
 
 
 def shingles(text):
@@ -73,3 +75,12 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")] * 2 + [(None, "a b c d e f")], "doc_id long, text string")
     assert sorted(map(tuple, nd.near_duplicates(docs).collect()), key=str) == [(1, 1, 0)] * 2 + [(None, None, 0)]
     assert nd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_hashing_words_holds_few_numbers_for_each_byte():
+    words = split_words([("w" * 49 + " ") * 20_000], SIGNS)
+    tracemalloc.start()
+    words.hashes()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * len(words.data)
