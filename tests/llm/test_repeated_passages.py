@@ -2,8 +2,11 @@
 
 import random
 import re
+import tempfile
+import time
+from pathlib import Path
 
-from plyframe.llm.repeated_passages import level_lengths, without_repeats
+from plyframe.llm.repeated_passages import level_lengths, removable_windows, without_repeats
 
 
 def expected(rows, n):
@@ -52,3 +55,16 @@ def test_matches_a_plain_loop(spark):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_search_leaves_no_shuffle_files(spark):
+    def shuffled():
+        return {f for folder in Path(tempfile.gettempdir()).glob("blockmgr-*") for f in folder.rglob("shuffle_*.data")}
+
+    docs = spark.createDataFrame([(k, f"{k} " + "a b c d e f g " * 3) for k in range(40)], "key long, text string")
+    before = shuffled()
+    assert len(removable_windows(docs.repartition(3)).collect()) == 39
+    until = time.time() + 2
+    while shuffled() - before and time.time() < until:  # deleted in the background, long before a collection of garbage would
+        time.sleep(0.2)
+    assert shuffled() <= before
