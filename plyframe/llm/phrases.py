@@ -9,6 +9,10 @@ among frequent ranks, a tile is an array that is addressed directly; the rest ar
 coordinates. The pairs that are frequent become the phrases of the next step, to be ranked
 again: two phrases of k words that overlap in all but one make one of k + 1 words.
 
+Most pairs of a block are rare everywhere. To find that out without exchanging them, pairs are
+first counted by a short hash: where all pairs of one hash together are too few, each of them
+is. Only the others are exchanged and counted by themselves, which settles what is frequent.
+
 A phrase can only be frequent if its parts are, so nothing that counts is left out. No step
 needs all words or phrases in one place: blocks are of bounded size, and learn only about
 what they hold.
@@ -28,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plyframe.llm.tables import read_columns, written
-from plyframe.llm.words import batches
+from plyframe.llm.words import batches, mixed
 
 #: A byte that UTF-8 never uses stands for the end of a piece.
 _END = b"\xff"
@@ -37,10 +41,23 @@ _BYTES = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 0x41 <= b <= 0x
 #: Bits of an entry's number that say where it stands in its block; those above name the block.
 _PLACE = 31
 
+#: Pairs are first counted in 2^30 buckets, by slices of 2^22 that are each added up in one array.
+_SLICES, _SLICE_BITS = 256, 22
+
 #: Side of a tile, how many tiles along each axis may be dense, and the share of its cells from which one is.
 SIDE, DENSE_TILES, DENSE_SHARE = 1024, 16, 1 / 8
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Integers from -1 to 2^31 - 2 in few bytes: all lowest bytes first, then the next ones, compressed."""
+    return compress((numbers + 1).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers that were ``packed``."""
+    return np.frombuffer(np.frombuffer(decompress(data), np.uint8).reshape(4, -1).T.tobytes(), "<i4") - 1
+
+
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of ranks: left and right ranks, their counts, and the pair at each place."""
     tile = np.where(np.maximum(left, right) < SIDE * DENSE_TILES, left // SIDE * DENSE_TILES + right // SIDE, -1)
@@ -71,7 +88,7 @@ def word_blocks(docs: DataFrame, size: int = 1_500_000) -> DataFrame:
     """The texts of ``docs`` (``lang, text``) as blocks of about ``size`` words of one language.
 
     Columns: ``block, lang, words`` (the distinct ones), ``counts`` and ``sequence``: the number of the
-    word at each place, -1 between pieces, as compressed 32-bit integers.
+    word at each place, -1 between pieces, ``packed``.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = count(TaskContext.get().partitionId() << 12)
@@ -86,7 +103,7 @@ def word_blocks(docs: DataFrame, size: int = 1_500_000) -> DataFrame:
                 yield pd.DataFrame({
                     "block": [next(number)], "lang": [lang], "words": [[w.decode() for w in known]],
                     "counts": [np.bincount(sequence[sequence >= 0], minlength=len(known))],
-                    "sequence": [compress(sequence.tobytes(), 1)]})
+                    "sequence": [packed(sequence)]})
             words.clear()
 
         for frame in frames:
@@ -109,36 +126,90 @@ def word_blocks(docs: DataFrame, size: int = 1_500_000) -> DataFrame:
     return rows.mapInPandas(run, "block long, lang string, words array<string>, counts array<long>, sequence binary")
 
 
-def pair_blocks(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
+def _block_pairs(sequence: bytes, places: np.ndarray, ids: np.ndarray,
+                 f: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct pairs of frequent neighbours: left and right ids, counts, and the pair at each place or -1."""
+    held = unpacked(sequence)
+    order = np.lexsort((ids, -f))
+    ranked = ids[order]
+    near = np.full(max(held.max(initial=0), places.max()) + 2, -1, np.int64)  # the last place is for -1
+    near[places[order]] = np.arange(len(order))
+    near = near[held]
+    both = np.flatnonzero((near[:-1] >= 0) & (near[1:] >= 0))
+    left, right, counts, pairs = count_pairs(near[both], near[both + 1])
+    following = np.full(len(near), -1, np.int32)
+    following[both] = pairs
+    return ranked[left], ranked[right], counts, following
+
+
+def _buckets(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The bucket in which a pair of ids is first counted, the same in every block."""
+    hashes = mixed(mixed(left.view(np.uint64)) + right.view(np.uint64))
+    return (hashes % np.uint64(_SLICES << _SLICE_BITS)).view(np.int64)
+
+
+def full_buckets(rows: DataFrame, least: int) -> DataFrame:
+    """Per block and slice, the buckets of its pairs that hold ``least`` or more in all blocks together.
+
+    ``rows`` are blocks with their frequent phrases. Buckets are ``packed`` as steps from one to the next.
+    """
+    def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for block, *held in frame.itertuples(index=False):
+                left, right, counts, _ = _block_pairs(*held)
+                buckets, where = np.unique(_buckets(left, right), return_inverse=True)
+                counts = np.minimum(np.bincount(where, counts, len(buckets)), least).astype(np.int64)
+                edges = np.searchsorted(buckets, np.arange(_SLICES + 1) << _SLICE_BITS)
+                filled = np.flatnonzero(np.diff(edges))
+                buckets %= 1 << _SLICE_BITS
+                yield pd.DataFrame({"slice": filled, "block": block, "tally": [
+                    packed(np.concatenate([np.diff(buckets[a:b], prepend=0), counts[a:b]]))
+                    for a, b in zip(edges[filled].tolist(), edges[filled + 1].tolist(), strict=True)]})
+
+    def agree(frame: pd.DataFrame) -> pd.DataFrame:
+        totals = np.zeros(1 << _SLICE_BITS, np.int64)
+        for tallied in frame["tally"]:
+            steps, counts = np.split(unpacked(tallied), 2)
+            totals[np.cumsum(steps)] += counts
+        full = []
+        for tallied in frame["tally"]:
+            buckets = np.cumsum(np.split(unpacked(tallied), 2)[0])
+            buckets = buckets[totals[buckets] >= least]
+            full.append(packed(np.diff(buckets, prepend=0)) if len(buckets) else None)
+        return frame[["slice", "block"]].assign(buckets=full).dropna()
+
+    return (rows.mapInPandas(tally, "slice long, block long, tally binary")
+            .groupBy("slice").applyInPandas(agree, "slice long, block long, buckets binary"))
+
+
+def pair_blocks(blocks: DataFrame, frequent: DataFrame, least: int) -> DataFrame:
     """Neighbouring pairs of the phrases in ``frequent``, for every block.
 
+    Pairs are left out if their bucket shows that they stand less than ``least`` times in all blocks.
     Columns: ``block, left, right`` (ids of the distinct pairs), ``counts``, and ``sequence``: the
     number of the pair at each place, -1 where there is none.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for block, sequence, places, ids, f in frame.itertuples(index=False):
-                held = np.frombuffer(decompress(sequence), np.int32)
-                order = np.lexsort((ids, -f))
-                ranked = ids[order]
-                near = np.full(max(held.max(initial=0), places.max()) + 2, -1, np.int64)  # the last place is for -1
-                near[places[order]] = np.arange(len(order))
-                near = near[held]
-                both = np.flatnonzero((near[:-1] >= 0) & (near[1:] >= 0))
-                left, right, counts, pairs = count_pairs(near[both], near[both + 1])
-                following = np.full(len(near), -1, np.int32)
-                following[both] = pairs
+            for block, *held, slices, steps in frame.itertuples(index=False):
+                left, right, counts, following = _block_pairs(*held)
+                full = [(part << _SLICE_BITS) + np.cumsum(unpacked(s)) for part, s in zip(slices, steps, strict=True)]
+                kept = np.isin(_buckets(left, right), np.concatenate(full))
+                number = np.append(np.where(kept, np.cumsum(kept) - 1, -1), -1).astype(np.int32)  # the last one is for -1
+                following = number[following]
                 used = following >= 0
                 used[1:] |= used[:-1]  # of a run of gaps, one is enough
-                yield pd.DataFrame({"block": [block], "left": [ranked[left]], "right": [ranked[right]],
-                                    "counts": [counts], "sequence": [compress(following[used].tobytes(), 1)]})
+                yield pd.DataFrame({"block": [block], "left": [left[kept]], "right": [right[kept]],
+                                    "counts": [counts[kept]], "sequence": [packed(following[used])]})
 
     place = F.col("entry").bitwiseAND((1 << _PLACE) - 1)
     known = (frequent.groupBy(F.shiftright("entry", _PLACE).alias("block"))
              .agg(F.collect_list(F.struct(place.alias("place"), "id", "f")).alias("held")))
     rows = blocks.select("block", "sequence").join(known, "block").select(
         "block", "sequence", F.col("held.place").alias("places"), F.col("held.id").alias("ids"), F.col("held.f").alias("f"))
-    return rows.mapInPandas(run, "block long, left array<long>, right array<long>, counts array<long>, sequence binary")
+    full = written(full_buckets(rows, least)).groupBy("block").agg(F.collect_list(F.struct("slice", "buckets")).alias("full"))
+    return (rows.join(full, "block").select(*rows.columns, "full.slice", "full.buckets")
+            .mapInPandas(run, "block long, left array<long>, right array<long>, counts array<long>, sequence binary"))
 
 
 def frequent_phrases(blocks: DataFrame, columns: dict[str, str], least: int) -> DataFrame:
@@ -191,7 +262,7 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int =
         "id", "lang", "phrase", F.col("phrase").alias("last"), once.alias("heads"), once.alias("tails"))
     found = []
     for words in range(2, longest + 1):
-        blocks = written(pair_blocks(blocks, frequent))
+        blocks = written(pair_blocks(blocks, frequent, least))
         frequent = frequent_phrases(blocks, {"left": "left", "right": "right"}, least)
         pairs = frequent.where("entry = id").drop("entry")
         inside = pairs.select(F.explode(F.array("left", "right")).alias("id"), "f").groupBy("id").agg(F.max("f").alias("longer"))

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from plyframe.llm import phrases
 from plyframe.llm.phrases import collocations, count_pairs, word_blocks
@@ -78,3 +79,20 @@ def test_dense_and_sparse_tiles_count_alike(monkeypatch):
     x, y, counts, places = count_pairs(left, right)
     assert Counter(zip(left.tolist(), right.tolist())) == dict(zip(zip(x.tolist(), y.tolist()), counts.tolist()))
     assert (x[places] == left).all() and (y[places] == right).all()
+
+
+def test_rare_pairs_are_not_exchanged(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [("en", " ".join(["new", "york", *rng.choices([f"w{i}" for i in range(100)], k=40)])) for _ in range(200)]
+    listed, exchanged = [], phrases.frequent_phrases
+
+    def watched(blocks, columns, least):
+        if "left" in columns:
+            listed.append(blocks.select(F.sum(F.size("left"))).first()[0])
+        return exchanged(blocks, columns, least)
+
+    monkeypatch.setattr(phrases, "frequent_phrases", watched)
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(4)
+    found = collocations(docs, longest=2, least=100).collect()  # in no block of 50 texts alone
+    assert [(r["phrase"], r["a"]) for r in found] == [("new york", 200)]
+    assert listed == [4]  # one pair in each of four blocks, of thousands
