@@ -1,11 +1,12 @@
 """Encoding texts to token ids by byte-pair encoding, and decoding them again.
 
 For vocabularies that mark the end of a word, whose tokens therefore never span two
-words. A word is encoded once, when a task first meets it. All new words of a batch are
-inserted into a trie, which is walked depth first. Each node holds the last token of the
-encoding of its prefix, and that follows from its ancestors: exactly one vocabulary token
-ends at the node and may stand next to the last token of the prefix before it. So a
-prefix that many words share is encoded once, whatever follows it.
+words. Words are cut into pieces, such as runs of letters or signs, and a piece is encoded
+once, when a task first meets it. All new pieces of a batch form a trie, which is walked
+depth first. Each node holds the last token of the encoding of its prefix, and that follows
+from its ancestors: exactly one vocabulary token ends at the node and may stand next to the
+last token of the prefix before it. So a prefix that many pieces share is encoded once,
+whatever follows it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -23,15 +24,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from plyframe.llm.bpe_transducer import byte_symbols
 from plyframe.llm.tables import read_columns, tokenizer_file
 from plyframe.llm.words import batches
 
-#: Words, and pairs of tokens, that a process remembers; beyond it, the memory starts afresh.
-REMEMBERED = 800_000
+#: Words, pieces of words, and pairs of tokens, that a process remembers of each.
+REMEMBERED = 250_000
+#: Words and pieces that it keeps from one task to the next, which may do something else.
+KEPT = 50_000
 
 _BASE = -1            # what a symbol that no merge has made counts as
 _NEVER = 1 << 60      # priority of a merge that the vocabulary lacks
 _UNICODE_WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+# Words of Latin letters, signs and numbers need no normalizing but lower case, unless that leads beyond these characters.
+_LATIN = [chr(c) for c in range(0x250) if max(chr(c).lower()) < "\u0250"]
+_BEYOND_LATIN = re.compile("[^" + re.escape("".join(_LATIN)) + "]")
+_LETTERS = "".join(filter(str.isalpha, _LATIN))
+_NUMBERS = "".join(filter(str.isnumeric, _LATIN))
 
 
 def split_text(text: str) -> list[str]:
@@ -41,6 +50,13 @@ def split_text(text: str) -> list[str]:
     return text.split()
 
 
+def _trim(memory: dict, size: int) -> None:
+    """Keep the ``size`` entries that were met first: by and large, those are the most frequent."""
+    kept = list(islice(memory.items(), size))
+    memory.clear()
+    memory.update(kept)
+
+
 class WordEncoder(dict):
     """Token ids of words under the vocabulary file at ``path``, as little-endian 32-bit bytes."""
 
@@ -64,6 +80,12 @@ class WordEncoder(dict):
             self.priority[pair] = order
             self.made.setdefault(self.ids[left + right], (order, *pair))
         self.apart: dict[tuple[int, int], bool] = {}
+        self.pieces: dict[str, bytes] = {}
+        rule = stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for known, symbols in [(r"\p{L}", _LETTERS), (r"\p{N}", _NUMBERS), (r"\s", "")]:  # no word holds white space
+            rule = rule.replace(known, symbols)
+        self.cut_latin = re.compile(rule).findall
+        self.symbols = {b: c for c, b in byte_symbols().items()}
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether encoding leaves these two tokens side by side.
@@ -92,65 +114,61 @@ class WordEncoder(dict):
             fits = self.apart[pair] = self._stay_apart(*pair)
         return fits
 
-    def _last_start(self, prefix: str, end: str, last: list[int]) -> tuple[int, int]:
-        """Where the last token of ``prefix`` starts, and the token, given those of all shorter prefixes."""
-        size = len(prefix)
-        for start in range(size - 1, max(-1, size - self.longest - 1), -1):
-            token = self.ids.get(prefix[start:] + end)
-            if token is not None and (not start or self._fits((last[start], token))):
-                return start, token
-        raise ValueError(f"no token of the vocabulary ends {prefix!r}")
-
-    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
-        """Ids of distinct pieces (in the vocabulary's own symbols), by one walk of their trie."""
-        root: dict = {}
-        for piece in pieces:
-            node = root
-            for symbol in piece[:-1]:
-                child = node.get(symbol)
-                if child is None:
-                    child = node[symbol] = {}
-                node = child
-            node[piece[-1] + self.end] = None  # a word's last symbol is a symbol of its own
-        found: dict[str, bytes] = {}
-        last, starts, token_of, fits = [_BASE], [0], self.ids.get, self.apart.get
-        waiting = [("", root)]
-        while waiting:
-            before, node = waiting.pop()
-            depth = len(before)
-            if depth:
-                del last[depth:], starts[depth:]
-                start = starts[depth - 1]  # often the last token has grown by one symbol
-                token = token_of(before[start:])
-                if token is None or start and not fits((last[start], token)):
-                    start, token = self._last_start(before, "", last)
+    def encode_pieces(self, pieces: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of distinct pieces (in the vocabulary's own symbols), by one walk of their trie.
+
+        Sorted pieces are the trie's leaves in the order of the walk: from one to the next it goes
+        back to the prefix that both share.
+        """
+        last, starts = [_BASE], [0]  # per prefix: its last token, and where that starts
+        token_of, known, fits = self.ids.get, self.apart.get, self._fits
+        before = ""
+        for piece in sorted(pieces):
+            size = len(piece)
+            shared = 0
+            for one, other in zip(before, piece[:-1]):  # a word's last symbol is a symbol of its own
+                if one != other:
+                    break
+                shared += 1
+            before = piece[:-1]
+            del last[shared + 1:], starts[shared + 1:]
+            start = starts[shared]
+            for end in range(shared + 1, size + 1):
+                prefix = piece[:end] if end < size else piece + self.end
+                token = token_of(prefix[start:])  # often the last token has grown by one symbol
+                if token is None or start and not known((last[start], token)):
+                    for start in range(end - 1, max(-1, end - self.longest - 1), -1):
+                        token = token_of(prefix[start:])
+                        if token is not None and (not start or fits((last[start], token))):
+                            break
+                    else:
+                        raise ValueError(f"no token of the vocabulary ends {prefix!r}")
                 last.append(token)
                 starts.append(start)
-            for symbol, child in node.items():
-                if child is not None:
-                    waiting.append((before + symbol, child))
-                    continue
-                word = before + symbol[0]
-                start = starts[depth]
-                token = token_of(word[start:] + self.end)
-                if token is None or start and not fits((last[start], token)):
-                    start, token = self._last_start(word, self.end, last)
-                ids = [token]
-                while start:
-                    ids.append(last[start])
-                    start = starts[start]
-                found[word] = array("I", ids[::-1]).tobytes()
-        return found
+            ids = [token]
+            while start:
+                ids.append(last[start])
+                start = starts[start]
+            yield piece, array("I", ids[::-1]).tobytes()
+            del last[size:], starts[size:]
 
     def _pieces(self, words: list[str]) -> list[list[str]]:
         """The pieces that the vocabulary's rules cut each word into."""
-        text = self.normalize(" ".join(words))
+        out: list[list[str]] = []
+        others = []
+        for i, word in enumerate(words):
+            if word.isascii() or not _BEYOND_LATIN.search(word):
+                lowered = word.lower()
+                out.append([lowered] if lowered.isalpha() else self.cut_latin(lowered))
+            else:
+                out.append([])
+                others.append(i)
+        text = self.normalize(" ".join([words[i] for i in others]))
         ends = np.cumsum([len(w) + 1 for w in text.split(" ")])
-        cut = self.cut(text)
-        at = np.searchsorted(ends, [start for _, (start, _) in cut], side="right")
-        out: list[list[str]] = [[] for _ in words]
-        for i, (piece, _) in zip(at.tolist(), cut, strict=True):
-            out[i].append(piece)
+        places = [place for _, place in self.cut(text)]
+        at = np.searchsorted(ends, [start for start, _ in places], side="right")
+        for i, (start, end) in zip(at.tolist(), places, strict=True):
+            out[others[i]].append(text[start:end])
         return out
 
     def learn(self, words: Iterable[str]) -> None:
@@ -161,8 +179,14 @@ class WordEncoder(dict):
         parts = [[p for p in self.specials.split(word) if p] for word in others]
         plain += {p for held in parts for p in held} - self.special.keys() - set(plain)
         cut = self._pieces(plain) if plain else []
-        # Words are remembered; pieces aren't, since most are words too and would be held twice.
-        of_piece = self.encode_pieces(set(chain.from_iterable(cut))).__getitem__
+        new = set(chain.from_iterable(cut)) - self.pieces.keys()
+        if len(self.pieces) + len(new) > REMEMBERED:
+            _trim(self.pieces, REMEMBERED // 2)
+            new = set(chain.from_iterable(cut)) - self.pieces.keys()
+        shown = {p if p.isascii() and p.isalpha() else p.encode().decode("latin-1").translate(self.symbols): p
+                 for p in new}
+        self.pieces.update((shown[s], ids) for s, ids in self.encode_pieces(shown))
+        of_piece = self.pieces.__getitem__
         self.update(zip(plain, [of_piece(c[0]) if len(c) == 1 else b"".join(map(of_piece, c)) for c in cut],
                         strict=True))
         for word, held in zip(others, parts, strict=True):
@@ -174,8 +198,8 @@ class WordEncoder(dict):
         words = [split_text(t) if isinstance(t, str) else [] for t in texts]
         new = set(chain.from_iterable(words)) - self.keys()
         if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = set(chain.from_iterable(words))
+            _trim(self, REMEMBERED // 2)
+            new = set(chain.from_iterable(words)) - self.keys()
         self.learn(new)
         return [b"".join(map(self.__getitem__, w)) for w in words]
 
@@ -202,10 +226,14 @@ def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = load_encoder(vocabulary)
-        for frame in frames:
-            texts = frame["text"].tolist()
-            for start, stop in batches(texts):
-                yield pd.DataFrame({"key": frame["key"].iloc[start:stop], "ids": encoder.encode(texts[start:stop])})
+        try:
+            for frame in frames:
+                texts = frame["text"].tolist()
+                for start, stop in batches(texts):
+                    yield pd.DataFrame({"key": frame["key"].iloc[start:stop], "ids": encoder.encode(texts[start:stop])})
+        finally:
+            _trim(encoder, KEPT)
+            _trim(encoder.pieces, KEPT)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from plyframe.llm import text_encoding
 from plyframe.llm.tables import tokenizer_file
 from plyframe.llm.text_encoding import WordEncoder, decode_ids, encode_texts
 
@@ -37,3 +38,33 @@ def test_every_token_of_the_vocabulary(spark):
     tokens = [t.replace("</w>", "") for t in library.get_vocab()]
     want = [e.ids for e in library.encode_batch(tokens, add_special_tokens=False)]
     assert [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(path).encode(tokens)] == want
+
+
+def test_a_piece_is_encoded_once(monkeypatch):
+    encoder, seen = WordEncoder(tokenizer_file("word_bpe_49k.json")), []
+    walk = encoder.encode_pieces
+
+    def watched(pieces):
+        seen.extend(pieces)
+        return walk(pieces)
+
+    monkeypatch.setattr(encoder, "encode_pieces", watched)
+    for text in ["then señor", "Then, Señor!", "(then) «señor» 2then2"]:
+        encoder.encode([text])
+    assert len(seen) == len(set(seen)) == 9
+
+
+def test_a_full_memory_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(text_encoding, "REMEMBERED", 40)
+    path = tokenizer_file("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    for text in filter(None, texts()[:800]):
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_every_latin_character():
+    path = tokenizer_file("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    for c in map(chr, range(0x260)):
+        text = f"a{c}B{c}{c}1{c}!{c}'S"
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
