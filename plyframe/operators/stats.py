@@ -176,9 +176,21 @@ def eval_depth_profile(games: DataFrame) -> DataFrame:
 def unique_games(games: DataFrame) -> DataFrame:
     """Every game once: of the rows with one ``site``, the one ingested last (ties: smallest id).
 
-    Rows without a site can't be told apart and all stay. Copies are reduced before the shuffle,
-    so a game stored very often is no burden to one task.
+    Rows without a site can't be told apart and all stay. Which row stays is settled on the three
+    columns that decide it. Whole rows, with all their plies, then only pass by the chosen ones and
+    are not sorted. They are dealt out by id too, so a game stored very often is no burden to one task.
     """
-    latest = F.max_by(F.struct(*games.columns), F.struct("ingested_at", -F.col("game_id")))
-    known = games.where(F.col("site").isNotNull()).groupBy("site").agg(latest.alias("_game")).select("_game.*")
-    return known.unionByName(games.where(F.col("site").isNull()))
+    known = games.where(F.col("site").isNotNull())
+    latest = (known.groupBy("site", "ingested_at", "game_id").agg(F.count(F.lit(1)).alias("copies"))
+              .groupBy(F.col("site").alias("of_site"))
+              .agg(F.max(F.struct("ingested_at", -F.col("game_id"), "game_id", "copies")).alias("latest")))
+
+    def stored(chosen: DataFrame) -> DataFrame:
+        same = ((F.col("site") == F.col("of_site")) & F.col("ingested_at").eqNullSafe(F.col("latest.ingested_at"))
+                & F.col("game_id").eqNullSafe(F.col("latest.game_id")))
+        return known.join(chosen.hint("shuffle_hash"), same, "left_semi")
+
+    single = stored(latest.where("latest.copies = 1"))
+    # rows that share even their id: any one of them
+    alike = stored(latest.where("latest.copies > 1")).groupBy("site").agg(F.first(F.struct(*games.columns)).alias("_game"))
+    return single.unionByName(alike.select("_game.*")).unionByName(games.where(F.col("site").isNull()))
