games_encode: write the plies of a game as JSON in one go

Symptom: games_encode spent most of its CPU on turning plies into text.
Evidence: Every move, evaluation, tag and label was made JSON by a call of its own, and a regular expression then took off the brackets: up to four of each for every ply.
Fix: One to_json call writes all plies of a game. It leaves out fields that are null, so a missing evaluation or move is put back by two plain replacements.
Effect: at 1 GB of input CPU 1202 -> 868 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 123 -> 78 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6238 -> 4262 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.70 GB, longest task 219 -> 141 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1119 -> 906 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 94 -> 85 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,25 +10,15 @@ from plyframe.operators.games import score
 from plyframe.schema import MOVES
 
 
-def _json_scalar(c: Column) -> Column:
-    # to_json of a one-element array gives the escaped scalar between brackets
-    return F.regexp_replace(F.to_json(F.array(c)), r"(?s)^\[(.*)\]$", "$1")
-
-
-def _ply_json(m: Column) -> Column:
-    parts = [F.lit('{"move":'), _json_scalar(m["move"]),
-             F.lit(',"eval":'), _json_scalar(finite(m["eval"])),
-             F.when(m["tag"].isNotNull(), F.concat(F.lit(',"tag":'), _json_scalar(m["tag"])))
-              .otherwise(F.lit("")),
-             F.when(m["label"].isNotNull(), F.concat(F.lit(',"label":'), _json_scalar(m["label"])))
-              .otherwise(F.lit("")),
-             F.lit("}")]
-    return F.concat(*parts)
-
-
 def moves_to_json(moves: Column) -> Column:
     """Plies as a JSON array; ``move`` and ``eval`` always, ``tag``/``label`` when set."""
-    return F.concat(F.lit("["), F.array_join(F.transform(moves, _ply_json), ","), F.lit("]"))
+    # fields that are null are left out, so a missing evaluation is written as NaN first
+    plies = F.transform(moves, lambda m: F.struct(
+        m["move"].alias("move"), F.coalesce(finite(m["eval"]), F.lit(float("nan"))).alias("eval"),
+        m["tag"].alias("tag"), m["label"].alias("label")))
+    # quotes inside a value are escaped, so these texts can only be fields
+    text = F.replace(F.to_json(plies), F.lit('"eval":"NaN"'), F.lit('"eval":null'))
+    return F.replace(text, F.lit('{"eval":'), F.lit('{"move":null,"eval":'))
 
 
 def games_encode(games: DataFrame) -> DataFrame:

@@ -35,3 +35,8 @@ def test_tags_are_folded_once(spark, sf001, job):
     text = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     # the fold is the only expression that keeps each tag's first position
     assert len(re.findall(r"aggregate\(transform\(filter\(split", text)) == 1
+
+
+def test_plies_are_written_as_json_once_a_game(spark, sf001):
+    plan = jobs.games_encode(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructsToJsonEvaluator") == 4  # the plies and the three series

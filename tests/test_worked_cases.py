@@ -393,6 +393,18 @@ def test_legacy_layout_round_trip(spark):
                         ("Nf3", None, "!!", "brilliant")], 2: [], 3: []}
 
 
+def test_legacy_layout_of_odd_plies(spark):
+    from plyframe.operators import legacy as L
+    # made-up plies: nulls, and values that look like fields of the layout
+    plies = [None, (None, None, None, "good"), ('{"eval":', -0.0, '"eval":"NaN"', None), ("a,", float("inf"), "", "NaN"),
+             ("NaN", 1e300, '\\"eval":"NaN"', '\\{"eval":')]
+    games = spark.createDataFrame([(1, "s", "u", plies)], f"game_id long, source string, site string, moves {MOVES_TYPE}")
+    assert L.games_encode(games).first().moves_json == (
+        r'[{"move":null,"eval":null},{"move":null,"eval":null,"label":"good"},'
+        r'{"move":"{\"eval\":","eval":-0.0,"tag":"\"eval\":\"NaN\""},{"move":"a,","eval":null,"tag":"","label":"NaN"},'
+        r'{"move":"NaN","eval":1.0E300,"tag":"\\\"eval\":\"NaN\"","label":"\\{\"eval\":"}]')
+
+
 def test_upload_ingest_decodes_like_python(spark, sf001, tmp_path):
     from plyframe.plans.archives import ingest_archive_files
     files = spark.read.parquet(f"{sf001}/archive_files.parquet")
