@@ -207,7 +207,8 @@ def pair_blocks(blocks: DataFrame, frequent: DataFrame, least: int) -> DataFrame
              .agg(F.collect_list(F.struct(place.alias("place"), "id", "f")).alias("held")))
     rows = blocks.select("block", "sequence").join(known, "block").select(
         "block", "sequence", F.col("held.place").alias("places"), F.col("held.id").alias("ids"), F.col("held.f").alias("f"))
-    full = written(full_buckets(rows, least)).groupBy("block").agg(F.collect_list(F.struct("slice", "buckets")).alias("full"))
+    # not written by itself: within one query, what was exchanged for the buckets serves the pairs too
+    full = full_buckets(rows, least).groupBy("block").agg(F.collect_list(F.struct("slice", "buckets")).alias("full"))
     return (rows.join(full, "block").select(*rows.columns, "full.slice", "full.buckets")
             .mapInPandas(run, "block long, left array<long>, right array<long>, counts array<long>, sequence binary"))
 

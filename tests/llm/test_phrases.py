@@ -96,3 +96,18 @@ def test_rare_pairs_are_not_exchanged(spark, monkeypatch):
     found = collocations(docs, longest=2, least=100).collect()  # in no block of 50 texts alone
     assert [(r["phrase"], r["a"]) for r in found] == [("new york", 200)]
     assert listed == [4]  # one pair in each of four blocks, of thousands
+
+
+def test_blocks_are_exchanged_once_a_step(spark):
+    docs = spark.createDataFrame(texts(), "lang string, text string").repartition(3)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)  # as with blocks too large to broadcast
+    try:
+        blocks = phrases.written(word_blocks(docs))
+        frequent = phrases.frequent_phrases(blocks, {"lang": "lang", "phrase": "words"}, 5)
+        pairs = phrases.pair_blocks(blocks, frequent, 5)
+        assert pairs.collect()
+    finally:
+        spark.conf.unset(threshold)
+    ran = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("ReusedExchange") == 2  # the sequences, and what is frequent in each
